@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..sources import catalog, payloads, tables
 
-PROFILE_ORDER = F.struct("fetched_at", "payload_id")
 TYPE1_FIELDS = ("sector", "industry", "country", "exchange")
 
 
@@ -20,9 +19,9 @@ def profiled_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prof = payloads.quote_profiles(tables.vendor_payloads(spark, data_dir))
     name = F.coalesce("longName", "shortName", "ticker")
-    aggs = [F.max_by(name, PROFILE_ORDER).alias("company_name")]
+    aggs = [F.max_by(name, F.struct("fetched_at", "payload_id")).alias("company_name")]
     for f in TYPE1_FIELDS:
-        aggs.append(F.max_by(F.col(f), F.when(F.col(f"has_{f}"), PROFILE_ORDER)).alias(f))
+        aggs.append(F.max_by(F.col(f), F.when(F.col(f"has_{f}"), F.struct("fetched_at", "payload_id"))).alias(f))
     return prof.groupBy("ticker").agg(*aggs)
 
 

@@ -28,7 +28,9 @@ def bar_candidates(bars: DataFrame) -> DataFrame:
             .where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull()))
 
 
-BAR_PRECEDENCE = (F.col("fetched_at"), -F.col("ingest_seq"))
+def bar_precedence():
+    """Newest fetch first, then the lowest arrival number."""
+    return [F.col("fetched_at"), -F.col("ingest_seq")]
 
 
 def current_bars(candidates: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def current_bars(candidates: DataFrame) -> DataFrame:
     Keeps ``fetched_at`` and ``ingest_seq`` so a later merge can compare.
     """
     cols = [*BAR_MEASURES, "fetched_at", "ingest_seq"]
-    return keep_best(candidates, ["ticker", "date"], list(BAR_PRECEDENCE), cols)
+    return keep_best(candidates, ["ticker", "date"], bar_precedence(), cols)
 
 
 def with_intraday_change(bars: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def catalogued_bars(spark: SparkSession, data_dir: str, *catalogs: str) -> DataF
 
 # ----------------------------------------------------------------- crypto
 
-CRYPTO_PRECEDENCE = (F.col("fetched_at"), F.col("payload_id"), -F.col("quoted_ms"), -F.col("pos"))
+def crypto_precedence():
+    """Newest response first (ties to the higher payload id), then the earliest quote of the day."""
+    return [F.col("fetched_at"), F.col("payload_id"), -F.col("quoted_ms"), -F.col("pos")]
 
 
 def crypto_quote_state(quotes: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def crypto_quote_state(quotes: DataFrame) -> DataFrame:
     priced = quotes.where(F.col("price").isNotNull() & F.col("date").isNotNull())
     priced = priced.withColumn("quoted_ms", F.unix_micros("quoted_at"))
     cols = ["quoted_at", "price", "market_cap", "volume", "fetched_at", "payload_id", "quoted_ms", "pos"]
-    return keep_best(priced, ["symbol", "date"], list(CRYPTO_PRECEDENCE), cols)
+    return keep_best(priced, ["symbol", "date"], crypto_precedence(), cols)
 
 
 def crypto_fact_columns(state: DataFrame) -> DataFrame:
@@ -95,14 +99,16 @@ def crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ observations
 
-OBS_PRECEDENCE = (F.col("fetched_at"), F.col("payload_id"))
+def observation_precedence():
+    """Newest fetch first, ties to the higher payload id."""
+    return [F.col("fetched_at"), F.col("payload_id")]
 
 
 def current_observations(spark: SparkSession, data_dir: str, *catalogs: str) -> DataFrame:
     """Per (code, date) of the given catalogs: the value of the newest fetch."""
     obs = payloads.observations(tables.vendor_payloads(spark, data_dir))
     obs = obs.join(catalog.codes(spark, data_dir, *catalogs), "code", "left_semi")
-    return keep_best(obs, ["code", "date"], list(OBS_PRECEDENCE), ["value", "fetched_at", "payload_id"])
+    return keep_best(obs, ["code", "date"], observation_precedence(), ["value", "fetched_at", "payload_id"])
 
 
 # ------------------------------------------------------------------- bonds
