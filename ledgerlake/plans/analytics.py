@@ -528,3 +528,20 @@ def return_correlation(spark: SparkSession, data_dir: str, asset_class: str = "s
             entries.append(F.struct(F.lit(a).alias("entity_a"), F.lit(b).alias("entity_b"),
                                     value.cast("double").alias("correlation")))
     return stats.select(F.inline(F.array(*entries)))
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of each stock's close-to-close returns.
+
+    Uses a mergeable quantile sketch per ticker (relative rank error
+    1/accuracy), so a ticker with a very long history never has to be sorted
+    in one task.
+    """
+    df = facts.stock_facts(spark, data_dir)
+    w = Window.partitionBy("ticker").orderBy("date")
+    ret = (safe_ratio(F.col("close"), F.lag("close").over(w)) - 1) * 100
+    rets = df.select("ticker", ret.alias("ret")).where(F.col("ret").isNotNull())
+    q = F.percentile_approx("ret", [0.05, 0.5, 0.95], accuracy)
+    agg = rets.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_returns"), q.alias("q"))
+    return agg.select("ticker", "n_returns", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"),
+                      F.col("q")[2].alias("p95"))

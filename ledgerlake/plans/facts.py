@@ -100,15 +100,15 @@ def crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ observations
 
 def observation_precedence():
-    """Newest fetch first, ties to the higher payload id."""
-    return [F.col("fetched_at"), F.col("payload_id")]
+    """Newest fetch first, ties to the higher payload id, then the first listing within a response."""
+    return [F.col("fetched_at"), F.col("payload_id"), -F.col("obs_pos")]
 
 
 def current_observations(spark: SparkSession, data_dir: str, *catalogs: str) -> DataFrame:
     """Per (code, date) of the given catalogs: the value of the newest fetch."""
     obs = payloads.observations(tables.vendor_payloads(spark, data_dir))
     obs = obs.join(catalog.codes(spark, data_dir, *catalogs), "code", "left_semi")
-    return keep_best(obs, ["code", "date"], observation_precedence(), ["value", "fetched_at", "payload_id"])
+    return keep_best(obs, ["code", "date"], observation_precedence(), ["value", "fetched_at", "payload_id", "obs_pos"])
 
 
 # ------------------------------------------------------------------- bonds

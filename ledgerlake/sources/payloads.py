@@ -184,8 +184,8 @@ def raw_observations(payloads: DataFrame) -> DataFrame:
     """Every observation of every accepted series response, as landed text."""
     df = endpoint(payloads, "series_observations").select(
         "payload_id", "fetched_at", F.col("request_key").alias("code"),
-        F.explode(F.from_json("payload", _OBS_SCHEMA)["observations"]).alias("o"))
-    return df.select("payload_id", "fetched_at", "code",
+        F.posexplode(F.from_json("payload", _OBS_SCHEMA)["observations"]).alias("obs_pos", "o"))
+    return df.select("payload_id", "fetched_at", "code", "obs_pos",
                      F.col("o.date").alias("date_text"), F.col("o.value").alias("value_text"),
                      iso_date(F.col("o.date")).alias("date"), json_number(F.col("o.value")).alias("value"))
 
