@@ -496,38 +496,38 @@ def return_correlation(spark: SparkSession, data_dir: str, asset_class: str = "s
                        entities: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of the aligned returns for every ordered pair of chosen entities.
 
-    Returns are pivoted to one row per date and every pair's sample
-    covariance and deviations are computed in a single aggregation pass, so no
-    per-pair rows are ever materialised. NULL for a constant column or fewer
-    than two dates; the diagonal is 1 unless NULL.
+    Returns are pivoted to one vector per date and Spark ML's correlation
+    aggregates the covariance matrix across partitions in one pass, so no
+    per-pair rows are materialised. NULL for a constant column or fewer than
+    two dates; the diagonal is 1 unless NULL.
     """
-    rets = aligned_returns(spark, data_dir, asset_class, entities)
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    empty = spark.createDataFrame([], "entity_a string, entity_b string, correlation double")
+    # Materialised once in the shared checkpoint folder: the names, the column
+    # statistics and the matrix all read it.
+    rets = aligned_returns(spark, data_dir, asset_class, entities).checkpoint()
     names = sorted(r[0] for r in rets.select("entity").distinct().collect())
     if not names:
-        return spark.createDataFrame([], "entity_a string, entity_b string, correlation double")
+        return empty
+    cols = [f"c{i}" for i in range(len(names))]
     wide = rets.groupBy("date").pivot("entity", names).agg(F.first("return"))
-    cols = {n: f"c{i}" for i, n in enumerate(names)}
-    wide = wide.select(*[F.col(f"`{n}`").alias(cols[n]) for n in names])
-    aggs = [F.count(F.lit(1)).alias("n_dates")]
-    aggs += [F.stddev_samp(cols[n]).alias(f"sd_{cols[n]}") for n in names]
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            aggs.append(F.covar_samp(cols[a], cols[b]).alias(f"cv_{cols[a]}_{cols[b]}"))
-    stats = wide.agg(*aggs)
-    entries = []
+    wide = wide.select(*[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
+    stats = wide.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_samp(c).alias(c) for c in cols]).first()
+    matrix = None
+    if stats["n"] >= 2:
+        vectors = VectorAssembler(inputCols=cols, outputCol="v").transform(wide).select("v")
+        matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            ca, cb = cols[a], cols[b]
-            sa, sb = F.col(f"sd_{ca}"), F.col(f"sd_{cb}")
-            ok = (F.col("n_dates") >= 2) & (sa > 0) & (sb > 0)
-            if i == j:
-                value = F.when(ok, F.lit(1.0))
-            else:
-                lo, hi = (ca, cb) if i < j else (cb, ca)
-                value = F.when(ok, F.col(f"cv_{lo}_{hi}") / (sa * sb))
-            entries.append(F.struct(F.lit(a).alias("entity_a"), F.lit(b).alias("entity_b"),
-                                    value.cast("double").alias("correlation")))
-    return stats.select(F.inline(F.array(*entries)))
+            ok = matrix is not None and (stats[cols[i]] or 0) > 0 and (stats[cols[j]] or 0) > 0
+            value = None
+            if ok:
+                value = 1.0 if i == j else float(matrix[min(i, j)][max(i, j)])
+            rows.append((a, b, value))
+    return spark.createDataFrame(rows, "entity_a string, entity_b string, correlation double")
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

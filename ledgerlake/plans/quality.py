@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import iso_date, lit_date
@@ -43,66 +43,94 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------- warehouse
 
-def dq_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per market fact; CRITICAL on every row when stock, crypto and commodity facts are all empty."""
-    counts = _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-                     for name, df in fact_tables(spark, data_dir).items()])
-    from pyspark.sql import Window
+REQUIRED_MEASURE = {"fact_stock_price": "close", "fact_crypto_price": "price", "fact_bond_price": "yield_percent",
+                    "fact_economic_indicator": "value", "fact_commodity_price": "close"}
 
-    market = F.sum(F.when(F.col("table_name").isin("fact_stock_price", "fact_crypto_price", "fact_commodity_price"),
-                          F.col("row_count")).otherwise(0)).over(Window.partitionBy(F.lit(1)))
-    # Five rows: one per fact table.
-    return counts.select("table_name", "row_count",
-                         F.when(market == 0, F.lit("CRITICAL")).alias("severity"))
+# Plausibility rules per fact (WARNING); NULL measures never count.
+RANGE_RULES = {
+    "fact_stock_price": {"negative_stock_price": lambda: F.col("close") < 0,
+                         "high_stock_price": lambda: F.col("close") > 100000},
+    "fact_crypto_price": {"negative_crypto_price": lambda: F.col("price") < 0},
+    "fact_commodity_price": {"negative_commodity_price": lambda: F.col("close") < 0},
+    "fact_bond_price": {"low_yield": lambda: F.col("yield_percent") < -10,
+                        "high_yield": lambda: F.col("yield_percent") > 50},
+}
+RANGE_ORDER = ("negative_stock_price", "high_stock_price", "negative_crypto_price", "negative_commodity_price",
+               "low_yield", "high_yield")
+OHLC_TABLES = ("fact_stock_price", "fact_commodity_price")
+OHLC_RULES = ("high_below_low", "close_outside_range")
 
 
-REQUIRED_MEASURE = {"fact_stock_price": "close", "fact_crypto_price": "price", "fact_bond_price": "yield_percent",
-                    "fact_economic_indicator": "value", "fact_commodity_price": "close"}
+def _ohlc(rule: str, t: float):
+    if rule == "high_below_low":
+        return F.col("high") < F.col("low") - t
+    return (F.col("close") < F.col("low") - t) | (F.col("close") > F.col("high") + t)
 
 
-def dq_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing required measures per fact table, CRITICAL when any."""
+def fact_profile(spark: SparkSession, data_dir: str, tolerance: float = 0.0001) -> DataFrame:
+    """One row per market fact with every statistic the warehouse checks need, in one pass per fact.
+
+    Columns: table_name, row_count, measure, n_null, latest_date, and one
+    count per range and OHLC rule (NULL where a rule does not apply).
+    """
     parts = []
     for name, df in fact_tables(spark, data_dir).items():
         m = REQUIRED_MEASURE[name]
-        parts.append(df.agg(F.count_if(F.col(m).isNull()).cast("bigint").alias("n_null")).select(
-            F.lit(name).alias("table_name"), F.lit(m).alias("measure"), "n_null"))
-    out = _union(parts)
-    return out.withColumn("severity", F.when(F.col("n_null") > 0, F.lit("CRITICAL")))
+        aggs = [F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(m).isNull()).alias("n_null"),
+                F.max("date").alias("latest_date")]
+        rules = RANGE_RULES.get(name, {})
+        for r in RANGE_ORDER:
+            aggs.append((F.count_if(F.coalesce(rules[r](), F.lit(False))) if r in rules
+                         else F.lit(None).cast("bigint")).alias(r))
+        for r in OHLC_RULES:
+            aggs.append((F.count_if(F.coalesce(_ohlc(r, tolerance), F.lit(False))) if name in OHLC_TABLES
+                         else F.lit(None).cast("bigint")).alias(r))
+        parts.append(df.agg(*aggs).select(F.lit(name).alias("table_name"), F.lit(m).alias("measure"), "*"))
+    return _union(parts)
+
+
+def _profile(spark, data_dir, profile):
+    return profile if profile is not None else fact_profile(spark, data_dir)
 
 
-def dq_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_record_counts(spark: SparkSession, data_dir: str, profile: DataFrame | None = None) -> DataFrame:
+    """Rows per market fact; CRITICAL on every row when stock, crypto and commodity facts are all empty."""
+    p = _profile(spark, data_dir, profile)
+    market = F.sum(F.when(F.col("table_name").isin("fact_stock_price", "fact_crypto_price", "fact_commodity_price"),
+                          F.col("row_count")).otherwise(0)).over(Window.partitionBy(F.lit(1)))
+    # Five rows, one per fact table, so the window above is tiny.
+    return p.select("table_name", F.col("row_count").cast("bigint").alias("row_count"),
+                    F.when(market == 0, F.lit("CRITICAL")).alias("severity"))
+
+
+def dq_nulls(spark: SparkSession, data_dir: str, profile: DataFrame | None = None) -> DataFrame:
+    """Missing required measures per fact table, CRITICAL when any."""
+    p = _profile(spark, data_dir, profile)
+    return p.select("table_name", "measure", F.col("n_null").cast("bigint").alias("n_null"),
+                    F.when(F.col("n_null") > 0, F.lit("CRITICAL")).alias("severity"))
+
+
+def dq_ranges(spark: SparkSession, data_dir: str, profile: DataFrame | None = None) -> DataFrame:
     """Implausible stored prices and yields, as WARNING counts per rule."""
-    t = fact_tables(spark, data_dir)
-    parts = [
-        rule_report(t["fact_stock_price"], {"negative_stock_price": F.col("close") < 0,
-                                            "high_stock_price": F.col("close") > 100000}, "WARNING"),
-        rule_report(t["fact_crypto_price"], {"negative_crypto_price": F.col("price") < 0}, "WARNING"),
-        rule_report(t["fact_commodity_price"], {"negative_commodity_price": F.col("close") < 0}, "WARNING"),
-        rule_report(t["fact_bond_price"], {"low_yield": F.col("yield_percent") < -10,
-                                           "high_yield": F.col("yield_percent") > 50}, "WARNING"),
-    ]
-    return _union(parts)
+    p = _profile(spark, data_dir, profile)
+    totals = p.agg(*[F.sum(r).cast("bigint").alias(r) for r in RANGE_ORDER])
+    rows = [F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("n_bad"),
+                     F.lit("WARNING").alias("severity")) for r in RANGE_ORDER]
+    return totals.select(F.inline(F.array(*rows)))
 
 
-def dq_ohlc(spark: SparkSession, data_dir: str, tolerance: float = 0.0001) -> DataFrame:
+def dq_ohlc(spark: SparkSession, data_dir: str, profile: DataFrame | None = None) -> DataFrame:
     """Broken open-high-low-close relationships in stock and commodity prices, CRITICAL when any."""
-    t = fact_tables(spark, data_dir)
-    rules = {"high_below_low": F.col("high") < F.col("low") - tolerance,
-             "close_outside_range": (F.col("close") < F.col("low") - tolerance) | (F.col("close") > F.col("high") + tolerance)}
-    parts = []
-    for name in ("fact_stock_price", "fact_commodity_price"):
-        r = rule_report(t[name], rules, "CRITICAL")
-        parts.append(r.select(F.lit(name).alias("table_name"), "rule", "n_bad",
-                              F.when(F.col("n_bad") > 0, F.col("severity")).alias("severity")))
-    return _union(parts)
+    p = _profile(spark, data_dir, profile).where(F.col("table_name").isin(*OHLC_TABLES))
+    rows = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_bad")) for r in OHLC_RULES]
+    out = p.select("table_name", F.inline(F.array(*rows)))
+    return out.withColumn("severity", F.when(F.col("n_bad") > 0, F.lit("CRITICAL")))
 
 
-def dq_freshness(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def dq_freshness(spark: SparkSession, data_dir: str, as_of: str = AS_OF, profile: DataFrame | None = None) -> DataFrame:
     """Age of each fact's latest date: FRESH (7 days), STALE (30), OLD (WARNING) or NO DATA (CRITICAL)."""
-    parts = [df.agg(F.max("date").alias("latest_date")).select(F.lit(n).alias("table_name"), "latest_date")
-             for n, df in fact_tables(spark, data_dir).items()]
-    out = _union(parts).withColumn("age_days", F.datediff(lit_date(as_of), F.col("latest_date")))
+    p = _profile(spark, data_dir, profile)
+    out = p.select("table_name", "latest_date", F.datediff(lit_date(as_of), F.col("latest_date")).alias("age_days"))
     status = (F.when(F.col("latest_date").isNull(), F.lit("NO DATA")).when(F.col("age_days") <= 7, F.lit("FRESH"))
               .when(F.col("age_days") <= 30, F.lit("STALE")).otherwise(F.lit("OLD")))
     sev = F.when(status == "NO DATA", F.lit("CRITICAL")).when(status == "OLD", F.lit("WARNING"))
@@ -124,24 +152,29 @@ def missing_sources(spark: SparkSession, data_dir: str, expected: Sequence[str]
 
 def audit_issues(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                  expected: Sequence[str] = EXPECTED_SOURCES) -> DataFrame:
-    """Every warehouse issue: check, table, severity and a message."""
-    rc = dq_record_counts(spark, data_dir).where(F.col("severity").isNotNull())
+    """Every warehouse issue: check, table, severity and a message.
+
+    The fact statistics are computed once and checkpointed; every check reads
+    that five-row profile instead of rescanning the facts.
+    """
+    profile = fact_profile(spark, data_dir).checkpoint()
+    rc = dq_record_counts(spark, data_dir, profile).where(F.col("severity").isNotNull())
     rc = rc.groupBy("severity").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("record_counts").alias("check"), F.lit("market facts").alias("table_name"), "severity",
         F.lit("stock, crypto and commodity facts are all empty").alias("message"))
-    nulls = dq_nulls(spark, data_dir).where(F.col("severity").isNotNull()).select(
+    nulls = dq_nulls(spark, data_dir, profile).where(F.col("severity").isNotNull()).select(
         F.lit("nulls").alias("check"), "table_name", "severity",
         F.format_string("%d rows lack %s", F.col("n_null"), F.col("measure")).alias("message"))
-    ranges = dq_ranges(spark, data_dir).where(F.col("n_bad") > 0).select(
+    ranges = dq_ranges(spark, data_dir, profile).where(F.col("n_bad") > 0).select(
         F.lit("ranges").alias("check"), F.col("rule").alias("table_name"), "severity",
         F.format_string("%d rows break %s", F.col("n_bad"), F.col("rule")).alias("message"))
-    ohlc = dq_ohlc(spark, data_dir).where(F.col("severity").isNotNull()).select(
+    ohlc = dq_ohlc(spark, data_dir, profile).where(F.col("severity").isNotNull()).select(
         F.lit("ohlc").alias("check"), "table_name", "severity",
         F.format_string("%d rows break %s", F.col("n_bad"), F.col("rule")).alias("message"))
     dups = dq_duplicates(spark, data_dir).where(F.col("severity").isNotNull()).select(
         F.lit("duplicates").alias("check"), F.col("feed").alias("table_name"), "severity",
         F.format_string("%d repeated key groups", F.col("duplicate_groups")).alias("message"))
-    fresh = dq_freshness(spark, data_dir, as_of).where(F.col("severity").isNotNull()).select(
+    fresh = dq_freshness(spark, data_dir, as_of, profile).where(F.col("severity").isNotNull()).select(
         F.lit("freshness").alias("check"), "table_name", "severity",
         F.concat(F.lit("status "), F.col("status")).alias("message"))
     miss = missing_sources(spark, data_dir, expected).where(F.col("severity").isNotNull()).select(

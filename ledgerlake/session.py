@@ -24,9 +24,14 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "ledgerlake") -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
+                  checkpoint_dir: str | None = None, app_name: str = "ledgerlake",
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the library expects.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs the tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in SESSION_DEFAULTS.items():
