@@ -474,7 +474,12 @@ def aligned_returns(spark: SparkSession, data_dir: str, asset_class: str = "stoc
     date-by-entity cross product. Only grid dates on which every chosen entity
     has a return are kept.
     """
-    df = _chosen_series(spark, data_dir, asset_class, entities).where(F.col("date").isNotNull())
+    return align_returns(spark, _chosen_series(spark, data_dir, asset_class, entities))
+
+
+def align_returns(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """Aligned returns of a long (entity, date, value) series; see ``aligned_returns``."""
+    df = series.where(F.col("date").isNotNull())
     bounds = df.agg(F.max("date").alias("last_day"), F.count_distinct("entity").alias("n")).first()
     if bounds["n"] == 0:
         return spark.createDataFrame([], "date date, entity string, return double")
@@ -501,13 +506,18 @@ def return_correlation(spark: SparkSession, data_dir: str, asset_class: str = "s
     per-pair rows are materialised. NULL for a constant column or fewer than
     two dates; the diagonal is 1 unless NULL.
     """
+    return correlate_returns(spark, aligned_returns(spark, data_dir, asset_class, entities))
+
+
+def correlate_returns(spark: SparkSession, returns: DataFrame) -> DataFrame:
+    """Pearson correlation matrix of long (date, entity, return) rows with no gaps, as ordered pairs."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
     empty = spark.createDataFrame([], "entity_a string, entity_b string, correlation double")
     # Materialised once in the shared checkpoint folder: the names, the column
     # statistics and the matrix all read it.
-    rets = aligned_returns(spark, data_dir, asset_class, entities).checkpoint()
+    rets = returns.checkpoint()
     names = sorted(r[0] for r in rets.select("entity").distinct().collect())
     if not names:
         return empty
