@@ -1,7 +1,7 @@
 """Price, series and market analytics over the stored facts.
 
-The reference questions are per-ticker lookups; here every query runs over all
-entities at once and takes an optional entity filter. Look-back windows end at
+Every query runs over all entities at once and takes an optional entity
+filter, rather than answering one ticker at a time. Look-back windows end at
 an explicit ``as_of`` day, never at the wall clock. Per-entity windows are
 partitioned by entity and ordered by date; since a fact holds one row per
 entity and day, each window partition is bounded by the calendar.
@@ -9,6 +9,7 @@ entity and day, each window partition is bounded by the calendar.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,6 +55,21 @@ def _in_window(date_col, as_of, days: int):
     return date_col.between(F.date_sub(end, int(days)), end)
 
 
+def _iso_day(value, minus_days: int = 0) -> str | None:
+    """``value`` (a date or ISO text) less some days, as ISO text; None when it is not a plain day."""
+    try:
+        day = value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+    except ValueError:
+        return None
+    return (day - dt.timedelta(days=minus_days)).isoformat()
+
+
+def _window_facts(spark: SparkSession, data_dir: str, as_of, days: int) -> DataFrame:
+    """Stock facts dated as_of - days .. as_of, bounded at the scan and filtered exactly."""
+    df = facts.stock_facts(spark, data_dir, _iso_day(as_of, int(days)), _iso_day(as_of))
+    return df.where(_in_window(F.col("date"), as_of, days))
+
+
 def _only(df: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
     return df if values is None else df.where(F.col(column).isin(list(values)))
 
@@ -63,13 +79,13 @@ def _only(df: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame
 def price_history(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None,
                   days: int = 30, as_of: str = AS_OF, tickers: Sequence[str] | None = None) -> DataFrame:
     """Stock and index bars between two dates, from a start date, or for the last N days (inclusive)."""
-    df = _only(facts.stock_facts(spark, data_dir), "ticker", tickers)
-    if start_date and end_date:
-        df = df.where(F.col("date").between(lit_date(start_date), lit_date(end_date)))
-    elif start_date:
-        df = df.where(F.col("date").between(lit_date(start_date), lit_date(as_of)))
+    if start_date:
+        until = end_date if end_date else as_of
+        df = facts.stock_facts(spark, data_dir, _iso_day(start_date), _iso_day(until))
+        df = df.where(F.col("date").between(lit_date(start_date), lit_date(until)))
     else:
-        df = df.where(_in_window(F.col("date"), as_of, days))
+        df = _window_facts(spark, data_dir, as_of, days)
+    df = _only(df, "ticker", tickers)
     return df.select("ticker", "date", "open", "high", "low", "close", "volume")
 
 
@@ -83,7 +99,7 @@ def series_history(spark: SparkSession, data_dir: str, asset_class: str = "stock
 
 def price_statistics(spark: SparkSession, data_dir: str, days: int = 30, as_of: str = AS_OF) -> DataFrame:
     """Per stock over the look-back: level statistics, total return, return volatility, mean volume."""
-    df = facts.stock_facts(spark, data_dir).where(_in_window(F.col("date"), as_of, days))
+    df = _window_facts(spark, data_dir, as_of, days)
     w = Window.partitionBy("ticker").orderBy("date")
     prev = F.lag("close").over(w)
     df = df.withColumn("ret", (safe_ratio(F.col("close"), prev) - 1) * 100)
@@ -110,7 +126,9 @@ RANGE_MONTHS = {"1m": 1, "3m": 3, "6m": 6, "1y": 12, "2y": 24, "5y": 60}
 def stock_detail_stats(spark: SparkSession, data_dir: str, range: str = "all", as_of: str = AS_OF) -> DataFrame:
     """Per stock over a named range (1m .. 5y, all): last close, mean close, high, low, volume in millions."""
     end = lit_date(as_of)
-    df = facts.stock_facts(spark, data_dir).where(F.col("date") <= end)
+    # A month is at most 31 days, so the scan bound never cuts into the range.
+    since = None if range == "all" else _iso_day(as_of, 31 * RANGE_MONTHS[range])
+    df = facts.stock_facts(spark, data_dir, since, _iso_day(as_of)).where(F.col("date") <= end)
     if range != "all":
         df = df.where(F.col("date") >= F.add_months(end, -RANGE_MONTHS[range]))
     agg = df.groupBy("ticker").agg(
@@ -418,7 +436,7 @@ def recent_rows(spark: SparkSession, data_dir: str, fact: str = "stock", n: int
 
 def sector_daily(spark: SparkSession, data_dir: str, days: int = 30, as_of: str = AS_OF) -> DataFrame:
     """Per sector and day in the window: mean close, mean intraday change, total volume of its stocks."""
-    df = facts.stock_facts(spark, data_dir).where(_in_window(F.col("date"), as_of, days))
+    df = _window_facts(spark, data_dir, as_of, days)
     comp = company_dimension(spark, data_dir).select("ticker", "sector")
     df = df.join(comp, "ticker").where(~F.col("ticker").startswith("^") & F.col("sector").isNotNull()
                                        & (F.col("sector") != ""))
@@ -441,7 +459,8 @@ def sector_performance(spark: SparkSession, data_dir: str, days: int = 30, as_of
 def rebase_100(spark: SparkSession, data_dir: str, group: str = "indexes", days: int = 30, as_of: str = AS_OF,
                normalize: bool = True) -> DataFrame:
     """Closes of the market indexes, or of one sector's stocks, rebased to 100 at the window start."""
-    bars = facts.stored_bars(spark, data_dir).where(_in_window(F.col("date"), as_of, days))
+    bars = facts.stored_bars(spark, data_dir, _iso_day(as_of, int(days)), _iso_day(as_of))
+    bars = bars.where(_in_window(F.col("date"), as_of, days))
     if group == "indexes":
         members = catalog.codes(spark, data_dir, "index").select(F.col("code").alias("ticker"))
     else:

@@ -22,8 +22,19 @@ STORED_BAR_COLUMNS = ("ticker", "date", *BAR_MEASURES, "price_change", "price_ch
 # ------------------------------------------------------------------- bars
 
 
-def bar_candidates(bars: DataFrame) -> DataFrame:
-    """Landed bars that can become stored bars: a ticker, a real date and a close."""
+def bar_candidates(bars: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Landed bars that can become stored bars: a ticker, a real date and a close.
+
+    ``since`` / ``until`` (ISO days, inclusive) limit the raw ``bar_date`` text
+    before it is parsed. A valid bar date is exactly ``YYYY-MM-DD``, whose text
+    order is its date order, so the bound is exact for every row that can be
+    stored, and as a plain column comparison it reaches the Parquet scan and
+    skips row groups outside the range.
+    """
+    if since is not None:
+        bars = bars.where(F.col("bar_date") >= since)
+    if until is not None:
+        bars = bars.where(F.col("bar_date") <= until)
     return (bars.withColumn("date", iso_date(F.col("bar_date")))
             .where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull()))
 
@@ -47,19 +58,24 @@ def with_intraday_change(bars: DataFrame) -> DataFrame:
     return bars.withColumn("price_change", change).withColumn("price_change_percent", pct)
 
 
-def stored_bars_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily bars with their precedence columns."""
-    return with_intraday_change(current_bars(bar_candidates(tables.price_bars(spark, data_dir))))
+def stored_bars_state(spark: SparkSession, data_dir: str, since: str | None = None,
+                      until: str | None = None) -> DataFrame:
+    """Stored daily bars with their precedence columns, optionally for days ``since`` .. ``until``."""
+    bars = bar_candidates(tables.price_bars(spark, data_dir), since, until)
+    return with_intraday_change(current_bars(bars))
 
 
-def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_bars(spark: SparkSession, data_dir: str, since: str | None = None, until: str | None = None) -> DataFrame:
     """One current bar per (ticker, date) over every ticker in the bar feed."""
-    return stored_bars_state(spark, data_dir).select(*STORED_BAR_COLUMNS)
+    return stored_bars_state(spark, data_dir, since, until).select(*STORED_BAR_COLUMNS)
 
 
-def stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bars of company stocks and market indexes (not futures, funds or yield indexes)."""
-    bars = stored_bars(spark, data_dir)
+def stock_facts(spark: SparkSession, data_dir: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Stored bars of company stocks and market indexes (not futures, funds or yield indexes).
+
+    ``since`` / ``until`` bound the days read, at the scan.
+    """
+    bars = stored_bars(spark, data_dir, since, until)
     stocks = bars.join(catalog.non_stock_bar_codes(spark, data_dir),
                        bars["ticker"] == F.col("code"), "left_anti")
     return stocks.withColumn("source", F.lit("quotehub"))
