@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import lit_date, safe_ratio
+from ..operators.correlation import correlation_pairs
 from ..sources import catalog
 from . import facts
 from .dimensions import company_dimension
@@ -520,43 +521,18 @@ def return_correlation(spark: SparkSession, data_dir: str, asset_class: str = "s
                        entities: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of the aligned returns for every ordered pair of chosen entities.
 
-    Returns are pivoted to one vector per date and Spark ML's correlation
-    aggregates the covariance matrix across partitions in one pass, so no
-    per-pair rows are materialised. NULL for a constant column or fewer than
-    two dates; the diagonal is 1 unless NULL.
+    Each entity's returns become one standardised vector; blocks of vectors
+    are multiplied pairwise on the executors, so neither the data nor the
+    matrix passes through the driver. NULL for a constant column or fewer
+    than two dates; the diagonal is 1 unless NULL.
     """
     return correlate_returns(spark, aligned_returns(spark, data_dir, asset_class, entities))
 
 
 def correlate_returns(spark: SparkSession, returns: DataFrame) -> DataFrame:
     """Pearson correlation matrix of long (date, entity, return) rows with no gaps, as ordered pairs."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    empty = spark.createDataFrame([], "entity_a string, entity_b string, correlation double")
-    # Materialised once in the shared checkpoint folder: the names, the column
-    # statistics and the matrix all read it.
-    rets = returns.checkpoint()
-    names = sorted(r[0] for r in rets.select("entity").distinct().collect())
-    if not names:
-        return empty
-    cols = [f"c{i}" for i in range(len(names))]
-    wide = rets.groupBy("date").pivot("entity", names).agg(F.first("return"))
-    wide = wide.select(*[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
-    stats = wide.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_samp(c).alias(c) for c in cols]).first()
-    matrix = None
-    if stats["n"] >= 2:
-        vectors = VectorAssembler(inputCols=cols, outputCol="v").transform(wide).select("v")
-        matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
-    rows = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            ok = matrix is not None and (stats[cols[i]] or 0) > 0 and (stats[cols[j]] or 0) > 0
-            value = None
-            if ok:
-                value = 1.0 if i == j else float(matrix[min(i, j)][max(i, j)])
-            rows.append((a, b, value))
-    return spark.createDataFrame(rows, "entity_a string, entity_b string, correlation double")
+    series = returns.select("date", "entity", F.col("return").alias("value"))
+    return correlation_pairs(series)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -140,3 +140,30 @@ def test_upsert_fact_is_idempotent_and_order_free(spark, scratch):
     assert forward == backward == twice == want
     assert (counts[1].inserted, counts[1].updated) == (1, 1)
     assert (again[2].inserted, again[2].updated) == (0, 0)
+
+
+def test_correlation_blocks_match_numpy(spark):
+    from ledgerlake.operators.correlation import correlation_pairs
+
+    rng = np.random.default_rng(5)
+    n_dates, names = 40, [f"S{i:02d}" for i in range(11)]
+    values = rng.normal(size=(len(names), n_dates))
+    values[3] = 2.5  # a constant series
+    values[7] = values[2] * 3 + 1  # perfectly correlated with S02
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=d), names[i], float(values[i, d]))
+            for i in range(len(names)) for d in range(n_dates)]
+    series = spark.createDataFrame(rows, "date date, entity string, value double")
+    # Blocks of three force pairs within and across blocks.
+    got = {(r["entity_a"], r["entity_b"]): r["correlation"] for r in correlation_pairs(series, block_size=3).collect()}
+    assert len(got) == len(names) ** 2
+    want = np.corrcoef(values)
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            if 3 in (i, j):
+                assert got[(a, b)] is None
+            elif i == j:
+                assert got[(a, b)] == 1.0
+            else:
+                assert got[(a, b)] == pytest.approx(want[i, j], abs=1e-12)
+                assert got[(a, b)] == got[(b, a)]
+    assert got[("S02", "S07")] == pytest.approx(1.0)
