@@ -1,12 +1,22 @@
 """Exact nearest-neighbour search and text encoding.
 
-Exact k-nearest search scans every stored vector, so the stored collection
-stays distributed and is streamed once per block of queries. Query vectors
-travel to the executors as a broadcast whose size is checked: queries are
-split into blocks of at most ``max_block_rows`` rows, and each block is one
-pass over the collection. Every task keeps only its own k best per query
-(numpy, exact squared differences in double precision), so no query-by-item
-pairs are ever materialised; a final per-query window picks the global k.
+Exact k-nearest search compares every query with every stored vector, so the
+work is arranged as pairs of blocks, never pairs of rows, and runs entirely on
+the executors:
+
+* queries are hashed into blocks of at most ``max_block_rows`` vectors (one
+  row per block, built by a small shuffle of the queries);
+* stored vectors are cut into blocks of ``item_block_rows`` inside each input
+  partition, without a shuffle;
+* every item block meets every query block. When the whole query side is
+  within ``broadcast_limit_bytes`` (checked from its row count and vector
+  length), the query blocks are broadcast and the stored vectors never move;
+  beyond that, both sides are shuffled on (query block, salt), so the pair
+  work spreads over many tasks instead of one task per query block.
+
+numpy computes exact squared differences in double precision, and each task
+keeps only its own k best per query, so a final per-query window sees at most
+k candidates per task. Nothing passes through the driver but two counts.
 """
 
 from __future__ import annotations
@@ -22,61 +32,98 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HIT_SCHEMA = "query_id bigint, item_id bigint, distance double"
+ITEM_BLOCK_SCHEMA = "item_ids array<bigint>, item_vecs array<array<double>>"
 
+# Upper bound on the elements of one temporary difference array (queries x items x dims).
+_SLICE_ELEMENTS = 1 << 22
 
-def _partition_topk(query_ids: np.ndarray, query_vecs: np.ndarray, k: int, item_slice: int = 1024,
-                    query_slice: int = 64) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+
+def _item_blocks(rows_per_block: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cut each input partition into rows holding up to ``rows_per_block`` stored vectors."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids: list[int] = []
+        vecs: list = []
+        for batch in batches:
+            for item_id, vec in zip(batch["item_id"], batch["vec"]):
+                ids.append(int(item_id))
+                vecs.append(vec)
+                if len(ids) == rows_per_block:
+                    yield pd.DataFrame({"item_ids": [ids], "item_vecs": [vecs]})
+                    ids, vecs = [], []
+        if ids:
+            yield pd.DataFrame({"item_ids": [ids], "item_vecs": [vecs]})
+    return run
+
+
+def _merge_best(best_d: np.ndarray, best_i: np.ndarray, d: np.ndarray, ids: np.ndarray, k: int):
+    cand_d = np.concatenate([best_d, d], axis=1)
+    cand_i = np.concatenate([best_i, np.broadcast_to(ids, d.shape)], axis=1)
+    order = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
+    return np.take_along_axis(cand_d, order, axis=1), np.take_along_axis(cand_i, order, axis=1)
+
+
+def _pair_topk(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For (query block, item block) rows, each query's k nearest items seen by this task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nq = len(query_ids)
-        best_d = np.full((nq, k), np.inf)
-        best_i = np.full((nq, k), np.iinfo(np.int64).max, dtype=np.int64)
+        state: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            if batch.empty:
-                continue
-            ids = batch["item_id"].to_numpy(dtype=np.int64)
-            vecs = np.stack([np.asarray(v, dtype=np.float64) for v in batch["vec"]])
-            for s in range(0, len(ids), item_slice):
-                iv, ii = vecs[s:s + item_slice], ids[s:s + item_slice]
-                for q in range(0, nq, query_slice):
-                    qv = query_vecs[q:q + query_slice]
-                    d = ((qv[:, None, :] - iv[None, :, :]) ** 2).sum(axis=2)
-                    cand_d = np.concatenate([best_d[q:q + query_slice], d], axis=1)
-                    cand_i = np.concatenate([best_i[q:q + query_slice], np.broadcast_to(ii, d.shape)], axis=1)
-                    order = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
-                    best_d[q:q + query_slice] = np.take_along_axis(cand_d, order, axis=1)
-                    best_i[q:q + query_slice] = np.take_along_axis(cand_i, order, axis=1)
-        found = np.isfinite(best_d)
-        rows, cols = np.nonzero(found)
-        yield pd.DataFrame({"query_id": query_ids[rows].astype(np.int64), "item_id": best_i[rows, cols],
-                            "distance": best_d[rows, cols]})
+            for qb, q_ids, q_vecs, item_ids, item_vecs in batch[
+                    ["qb", "q_ids", "q_vecs", "item_ids", "item_vecs"]].itertuples(index=False):
+                if qb not in state:
+                    qv = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
+                    state[qb] = (np.asarray(q_ids, dtype=np.int64), qv, np.full((len(qv), k), np.inf),
+                                 np.full((len(qv), k), np.iinfo(np.int64).max, dtype=np.int64))
+                qid, qv, best_d, best_i = state[qb]
+                iv = np.stack([np.asarray(v, dtype=np.float64) for v in item_vecs])
+                ii = np.asarray(item_ids, dtype=np.int64)
+                dim = max(1, iv.shape[1])
+                q_step = max(1, min(len(qv), _SLICE_ELEMENTS // (dim * 256)))
+                i_step = max(1, _SLICE_ELEMENTS // (dim * q_step))
+                for s in range(0, len(ii), i_step):
+                    part_v, part_i = iv[s:s + i_step], ii[s:s + i_step]
+                    for q in range(0, len(qv), q_step):
+                        d = ((qv[q:q + q_step, None, :] - part_v[None, :, :]) ** 2).sum(axis=2)
+                        best_d[q:q + q_step], best_i[q:q + q_step] = _merge_best(
+                            best_d[q:q + q_step], best_i[q:q + q_step], d, part_i, k)
+        for qid, _, best_d, best_i in state.values():
+            rows, cols = np.nonzero(np.isfinite(best_d))
+            yield pd.DataFrame({"query_id": qid[rows], "item_id": best_i[rows, cols], "distance": best_d[rows, cols]})
     return run
 
 
 def nearest(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 3,
-            max_block_rows: int = 20000) -> DataFrame:
+            max_block_rows: int = 4096, item_block_rows: int = 2048,
+            broadcast_limit_bytes: int = 256 << 20) -> DataFrame:
     """The k items nearest to each query by squared Euclidean distance, ties to the lower item id.
 
-    ``queries`` has ``query_id, vec``; ``items`` has ``item_id, vec``. Returns
-    ``query_id, item_id, distance, rank``.
+    ``queries`` has ``query_id, vec``; ``items`` has ``item_id, vec``. Every
+    vector must have the same length. Returns ``query_id, item_id, distance, rank``.
     """
-    queries = queries.where(F.col("vec").isNotNull())
-    n_queries = queries.count()
+    queries = queries.where(F.col("vec").isNotNull()).select("query_id", "vec")
+    size = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
+    n_queries, dim = size["n"], size["dim"] or 0
     if n_queries == 0:
         return spark.createDataFrame([], HIT_SCHEMA + ", rank int")
-    n_blocks = max(1, math.ceil(n_queries / max_block_rows))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    items = items.where(F.col("vec").isNotNull()).select("item_id", "vec")
-    parts = []
-    for b in range(n_blocks):
-        rows = queries.where(block == b).select("query_id", "vec").collect()
-        if not rows:
-            continue
-        qid = np.array([r["query_id"] for r in rows], dtype=np.int64)
-        qvec = np.array([np.asarray(r["vec"], dtype=np.float64) for r in rows])
-        parts.append(items.mapInPandas(_partition_topk(qid, qvec, k), HIT_SCHEMA))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    n_qb = max(1, math.ceil(n_queries / max_block_rows))
+    qblocks = queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).alias("qb")).agg(
+        F.sort_array(F.collect_list(F.struct("query_id", "vec"))).alias("m"))
+    qblocks = qblocks.select("qb", F.col("m.query_id").alias("q_ids"), F.col("m.vec").alias("q_vecs"))
+
+    items = items.where(F.col("vec").isNotNull()).select("item_id", F.col("vec").cast("array<double>").alias("vec"))
+    iblocks = items.mapInPandas(_item_blocks(item_block_rows), ITEM_BLOCK_SCHEMA)
+    query_bytes = n_queries * (dim * 8 + 16)
+    if query_bytes <= broadcast_limit_bytes:
+        # Every item block is paired with every query block in place; the items are not shuffled.
+        work = iblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb")).join(
+            F.broadcast(qblocks), "qb")
+    else:
+        # Too many queries to broadcast: the item blocks of each query block are split over
+        # ``salts`` tasks, so no single task works through the whole collection.
+        salts = max(1, spark.sparkContext.defaultParallelism)
+        tagged = iblocks.withColumn("salt", F.pmod(F.xxhash64("item_ids"), F.lit(salts)))
+        work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb")).join(
+            qblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")), ["qb", "salt"])
+    hits = work.select("qb", "q_ids", "q_vecs", "item_ids", "item_vecs").mapInPandas(_pair_topk(k), HIT_SCHEMA)
     # Each query has at most k candidates per task, so its window partition is bounded.
     w = Window.partitionBy("query_id").orderBy("distance", "item_id")
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

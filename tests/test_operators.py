@@ -95,6 +95,21 @@ def test_nearest_matches_brute_force(spark):
     assert [i for _, i in sorted(by_query[0])][:2] == [5, 17]
 
 
+def test_nearest_without_broadcast_matches_broadcast(spark):
+    rng = np.random.default_rng(4)
+    items = rng.normal(size=(120, 5))
+    queries = rng.normal(size=(30, 5))
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item_id long, vec array<double>")
+    qdf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(queries)], "query_id long, vec array<double>")
+    cols = ["query_id", "rank", "item_id"]
+    small = nearest(spark, qdf, idf.repartition(3), k=4, max_block_rows=8, item_block_rows=11)
+    # A zero broadcast limit forces the shuffled pairing of blocks.
+    shuffled = nearest(spark, qdf, idf.repartition(3), k=4, max_block_rows=8, item_block_rows=11,
+                       broadcast_limit_bytes=0)
+    assert sorted(small.select(cols).collect()) == sorted(shuffled.select(cols).collect())
+    assert small.count() == 30 * 4
+
+
 def test_first_matches_matches_brute_force(spark):
     rnd = random.Random(11)
     words = ["alpha", "beta", "gamma", "delta", "risk", "cash", "debt"]
