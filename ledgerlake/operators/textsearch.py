@@ -1,11 +1,22 @@
 """First-k substring search of many keywords over large texts.
 
 Each keyword's first k matching documents (by document id) are found in one
-pass over the documents: the keyword set is compiled once per task into an
-Aho-Corasick automaton (size-checked broadcast, in blocks beyond the limit),
-every task keeps the k smallest matching ids per keyword, and a per-keyword
-window keeps the global k. A caller joins keywords back to whatever owns
-them. Nothing ever pairs every keyword with every document.
+pass over the documents, entirely on the executors:
+
+* keywords are hashed into blocks of at most ``max_block_keywords`` (one row
+  per block, built by a small shuffle of the keywords);
+* documents are cut into blocks of about ``max_block_chars`` characters inside
+  each input partition, without a shuffle;
+* every document block meets every keyword block. When all keywords fit in
+  ``broadcast_limit_bytes`` (checked from their count and total length), the
+  keyword blocks are broadcast and the documents never move; beyond that both
+  sides are shuffled on (keyword block, salt).
+
+A task compiles each keyword block once into an Aho-Corasick automaton, keeps
+the k smallest matching ids per keyword, and a per-keyword window keeps the
+global k. A caller joins keywords back to whatever owns them. Nothing ever
+pairs every keyword with every document, and nothing passes through the
+driver but two counts.
 """
 
 from __future__ import annotations
@@ -19,31 +30,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MATCH_SCHEMA = "keyword string, doc_id string"
+DOC_BLOCK_SCHEMA = "doc_ids array<string>, texts array<string>"
 
 
-def _first_k_per_keyword(keywords: list[str], k: int):
+def _doc_blocks(max_chars: int):
+    """Cut each input partition into rows of documents holding about ``max_chars`` characters."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for kw in keywords:
-            automaton.add_word(kw, kw)
-        automaton.make_automaton()
-        best: dict[str, list[str]] = {}
+        ids: list[str] = []
+        texts: list[str] = []
+        size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if text is None:
                     continue
-                seen = {kw for _, kw in automaton.iter(text.lower())}
-                for kw in seen:
-                    heap = best.setdefault(kw, [])
-                    # Max-heap of the k smallest ids, by negated ordering via tuple trick.
-                    if len(heap) < k:
-                        heapq.heappush(heap, _Desc(doc_id))
-                    elif doc_id < heap[0].value:
-                        heapq.heapreplace(heap, _Desc(doc_id))
-        rows = [(kw, d.value) for kw, heap in best.items() for d in heap]
-        yield pd.DataFrame(rows, columns=["keyword", "doc_id"])
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if size >= max_chars:
+                    yield pd.DataFrame({"doc_ids": [ids], "texts": [texts]})
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield pd.DataFrame({"doc_ids": [ids], "texts": [texts]})
     return run
 
 
@@ -59,27 +66,63 @@ class _Desc:
         return self.value > other.value
 
 
+def _block_first_k(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import ahocorasick
+
+        automata: dict[int, ahocorasick.Automaton] = {}
+        best: dict[str, list[_Desc]] = {}
+        for batch in batches:
+            for kb, keywords, doc_ids, texts in batch[["kb", "keywords", "doc_ids", "texts"]].itertuples(index=False):
+                automaton = automata.get(kb)
+                if automaton is None:
+                    automaton = ahocorasick.Automaton()
+                    for kw in keywords:
+                        automaton.add_word(kw, kw)
+                    automaton.make_automaton()
+                    automata[kb] = automaton
+                for doc_id, text in zip(doc_ids, texts):
+                    for kw in {kw for _, kw in automaton.iter(text.lower())}:
+                        heap = best.setdefault(kw, [])
+                        if len(heap) < k:
+                            heapq.heappush(heap, _Desc(doc_id))
+                        elif doc_id < heap[0].value:
+                            heapq.heapreplace(heap, _Desc(doc_id))
+        rows = [(kw, d.value) for kw, heap in best.items() for d in heap]
+        yield pd.DataFrame(rows, columns=["keyword", "doc_id"])
+    return run
+
+
 def first_matches(spark: SparkSession, keywords: DataFrame, docs: DataFrame, k: int,
-                  max_block_keywords: int = 50000) -> DataFrame:
+                  max_block_keywords: int = 50000, max_block_chars: int = 8 << 20,
+                  broadcast_limit_bytes: int = 128 << 20) -> DataFrame:
     """For each distinct keyword, the k smallest ``doc_id`` whose lower-cased text contains it.
 
     ``keywords`` has a ``keyword`` column (already lower-cased); ``docs`` has
     ``doc_id, text``. Returns ``keyword, doc_id``.
     """
     kws = keywords.select("keyword").where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct()
-    n = kws.count()
+    size = kws.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("keyword")).alias("bytes")).first()
+    n, kw_bytes = size["n"], size["bytes"] or 0
     if n == 0:
         return spark.createDataFrame([], MATCH_SCHEMA)
-    n_blocks = max(1, math.ceil(n / max_block_keywords))
-    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    parts = []
-    for b in range(n_blocks):
-        block = [r[0] for r in kws.where(F.pmod(F.xxhash64("keyword"), F.lit(n_blocks)) == b).collect()]
-        if block:
-            parts.append(docs.mapInPandas(_first_k_per_keyword(block, k), MATCH_SCHEMA))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    n_kb = max(1, math.ceil(n / max_block_keywords))
+    kblocks = kws.groupBy(F.pmod(F.xxhash64("keyword"), F.lit(n_kb)).alias("kb")).agg(
+        F.collect_list("keyword").alias("keywords"))
+    dblocks = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        _doc_blocks(max_block_chars), DOC_BLOCK_SCHEMA)
+    if kw_bytes + 16 * n <= broadcast_limit_bytes:
+        # Every document block meets every keyword block in place; the documents are not shuffled.
+        work = dblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1))).alias("kb")).join(
+            F.broadcast(kblocks), "kb")
+    else:
+        # Too many keywords to broadcast: the document blocks of each keyword block are
+        # split over ``salts`` tasks, so no single task reads every document.
+        salts = max(1, spark.sparkContext.defaultParallelism)
+        tagged = dblocks.withColumn("salt", F.pmod(F.xxhash64("doc_ids"), F.lit(salts)))
+        work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1))).alias("kb")).join(
+            kblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")), ["kb", "salt"])
+    hits = work.select("kb", "keywords", "doc_ids", "texts").mapInPandas(_block_first_k(k), MATCH_SCHEMA)
     # At most k ids per keyword per task reach this window.
     w = Window.partitionBy("keyword").orderBy("doc_id")
     return hits.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")

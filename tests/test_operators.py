@@ -124,6 +124,9 @@ def test_first_matches_matches_brute_force(spark):
     for kw in ["alpha", "risk", "ta", "zzz", "cash"]:
         want = sorted(d for d, t in docs if t is not None and kw in t.lower())[:3]
         assert sorted(got.get(kw, [])) == want
+    # Tiny document blocks and a zero broadcast limit force the shuffled pairing of blocks.
+    shuffled = first_matches(spark, kws, ddf, k=3, max_block_keywords=2, max_block_chars=20, broadcast_limit_bytes=0)
+    assert sorted(shuffled.collect()) == sorted(first_matches(spark, kws, ddf, k=3).collect())
 
 
 def test_hashing_vector_is_unit_length_and_deterministic():
