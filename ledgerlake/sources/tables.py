@@ -7,6 +7,7 @@ query's filters and column selections reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..functions.columns import nan_to_null
 
@@ -14,8 +15,21 @@ LANDED_TABLES = ("price_bars", "vendor_payloads", "filing_documents",
                  "instrument_catalog", "questions", "chunk_vectors")
 
 
+# Inferred schema per (application, table path). Inferring a Parquet schema runs a
+# small job; a query plan reads the same landed tables many times, so the first
+# read's schema is reused and later reads only list the files.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    key = (spark.sparkContext.applicationId, path)
+    schema = _SCHEMAS.get(key)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[key] = df.schema
+    return df
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
