@@ -1,7 +1,8 @@
-"""First-k substring search of many keywords over large texts.
+"""Substring search of many keywords over large texts.
 
-Each keyword's first k matching documents (by document id) are found in one
-pass over the documents, entirely on the executors:
+Two searches share one layout: each keyword's first k matching documents (by
+document id), and every keyword each document contains. Both take one pass
+over the documents, entirely on the executors:
 
 * keywords are hashed into blocks of at most ``max_block_keywords`` (one row
   per block, built by a small shuffle of the keywords);
@@ -12,9 +13,10 @@ pass over the documents, entirely on the executors:
   keyword blocks are broadcast and the documents never move; beyond that both
   sides are shuffled on (keyword block, salt).
 
-A task compiles each keyword block once into an Aho-Corasick automaton, keeps
-the k smallest matching ids per keyword, and a per-keyword window keeps the
-global k. A caller joins keywords back to whatever owns them. Nothing ever
+A task compiles each keyword block once into an Aho-Corasick automaton. For
+the first-k search it keeps the k smallest matching ids per keyword, and a
+per-keyword window keeps the global k. A caller joins keywords back to
+whatever owns them. Nothing ever
 pairs every keyword with every document, and nothing passes through the
 driver but two counts.
 """
@@ -66,21 +68,27 @@ class _Desc:
         return self.value > other.value
 
 
+def _automaton(cache: dict, kb: int, keywords):
+    import ahocorasick
+
+    automaton = cache.get(kb)
+    if automaton is None:
+        automaton = ahocorasick.Automaton()
+        for kw in keywords:
+            automaton.add_word(kw, kw)
+        automaton.make_automaton()
+        cache[kb] = automaton
+    return automaton
+
+
 def _block_first_k(k: int):
+    """Per task, the k smallest ids of the documents whose lower-cased text holds each keyword."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        automata: dict[int, ahocorasick.Automaton] = {}
+        automata: dict = {}
         best: dict[str, list[_Desc]] = {}
         for batch in batches:
             for kb, keywords, doc_ids, texts in batch[["kb", "keywords", "doc_ids", "texts"]].itertuples(index=False):
-                automaton = automata.get(kb)
-                if automaton is None:
-                    automaton = ahocorasick.Automaton()
-                    for kw in keywords:
-                        automaton.add_word(kw, kw)
-                    automaton.make_automaton()
-                    automata[kb] = automaton
+                automaton = _automaton(automata, kb, keywords)
                 for doc_id, text in zip(doc_ids, texts):
                     for kw in {kw for _, kw in automaton.iter(text.lower())}:
                         heap = best.setdefault(kw, [])
@@ -93,19 +101,26 @@ def _block_first_k(k: int):
     return run
 
 
-def first_matches(spark: SparkSession, keywords: DataFrame, docs: DataFrame, k: int,
-                  max_block_keywords: int = 50000, max_block_chars: int = 8 << 20,
-                  broadcast_limit_bytes: int = 128 << 20) -> DataFrame:
-    """For each distinct keyword, the k smallest ``doc_id`` whose lower-cased text contains it.
+def _block_all_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every (keyword, document) pair where the document's text, as given, holds the keyword."""
+    automata: dict = {}
+    for batch in batches:
+        rows = []
+        for kb, keywords, doc_ids, texts in batch[["kb", "keywords", "doc_ids", "texts"]].itertuples(index=False):
+            automaton = _automaton(automata, kb, keywords)
+            for doc_id, text in zip(doc_ids, texts):
+                rows.extend((kw, doc_id) for kw in {kw for _, kw in automaton.iter(text)})
+        yield pd.DataFrame(rows, columns=["keyword", "doc_id"])
 
-    ``keywords`` has a ``keyword`` column (already lower-cased); ``docs`` has
-    ``doc_id, text``. Returns ``keyword, doc_id``.
-    """
+
+def _paired_blocks(spark: SparkSession, keywords: DataFrame, docs: DataFrame, max_block_keywords: int,
+                   max_block_chars: int, broadcast_limit_bytes: int) -> DataFrame | None:
+    """Rows pairing every keyword block with every document block; None when there are no keywords."""
     kws = keywords.select("keyword").where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct()
     size = kws.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("keyword")).alias("bytes")).first()
     n, kw_bytes = size["n"], size["bytes"] or 0
     if n == 0:
-        return spark.createDataFrame([], MATCH_SCHEMA)
+        return None
     n_kb = max(1, math.ceil(n / max_block_keywords))
     kblocks = kws.groupBy(F.pmod(F.xxhash64("keyword"), F.lit(n_kb)).alias("kb")).agg(
         F.collect_list("keyword").alias("keywords"))
@@ -122,7 +137,36 @@ def first_matches(spark: SparkSession, keywords: DataFrame, docs: DataFrame, k:
         tagged = dblocks.withColumn("salt", F.pmod(F.xxhash64("doc_ids"), F.lit(salts)))
         work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_kb - 1))).alias("kb")).join(
             kblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")), ["kb", "salt"])
-    hits = work.select("kb", "keywords", "doc_ids", "texts").mapInPandas(_block_first_k(k), MATCH_SCHEMA)
+    return work.select("kb", "keywords", "doc_ids", "texts")
+
+
+def first_matches(spark: SparkSession, keywords: DataFrame, docs: DataFrame, k: int,
+                  max_block_keywords: int = 50000, max_block_chars: int = 8 << 20,
+                  broadcast_limit_bytes: int = 128 << 20) -> DataFrame:
+    """For each distinct keyword, the k smallest ``doc_id`` whose lower-cased text contains it.
+
+    ``keywords`` has a ``keyword`` column (already lower-cased); ``docs`` has
+    ``doc_id, text``. Returns ``keyword, doc_id``.
+    """
+    work = _paired_blocks(spark, keywords, docs, max_block_keywords, max_block_chars, broadcast_limit_bytes)
+    if work is None:
+        return spark.createDataFrame([], MATCH_SCHEMA)
+    hits = work.mapInPandas(_block_first_k(k), MATCH_SCHEMA)
     # At most k ids per keyword per task reach this window.
     w = Window.partitionBy("keyword").orderBy("doc_id")
     return hits.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")
+
+
+def contained_keywords(spark: SparkSession, keywords: DataFrame, docs: DataFrame,
+                       max_block_keywords: int = 50000, max_block_chars: int = 8 << 20,
+                       broadcast_limit_bytes: int = 128 << 20) -> DataFrame:
+    """Every (keyword, doc_id) where the text holds the keyword, matched exactly as given (no case folding).
+
+    ``keywords`` has ``keyword``; ``docs`` has ``doc_id, text``. Empty keywords
+    are left to the caller, since they occur in every text. The output grows
+    with the matches, not with keywords times documents.
+    """
+    work = _paired_blocks(spark, keywords, docs, max_block_keywords, max_block_chars, broadcast_limit_bytes)
+    if work is None:
+        return spark.createDataFrame([], MATCH_SCHEMA)
+    return work.mapInPandas(_block_all_hits, MATCH_SCHEMA).distinct()

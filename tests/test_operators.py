@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import keep_best
 from ledgerlake.operators.merge import Warehouse
-from ledgerlake.operators.textsearch import first_matches
+from ledgerlake.operators.textsearch import contained_keywords, first_matches
 from ledgerlake.operators.vectors import hashing_vector, nearest
 from ledgerlake.plans.analytics import align_returns, correlate_returns
 
@@ -129,6 +129,20 @@ def test_first_matches_matches_brute_force(spark):
     assert sorted(shuffled.collect()) == sorted(first_matches(spark, kws, ddf, k=3).collect())
 
 
+def test_contained_keywords_matches_brute_force(spark):
+    rnd = random.Random(12)
+    words = ["APPLE", "APP", "PLE", "BANK OF", "ÉTOILE", "OF", "Z"]
+    docs = [(i, " ".join(rnd.choice(words + ["x", "bank", "of"]) for _ in range(rnd.randint(0, 5)))) for i in range(80)]
+    docs += [(900, None), (901, "")]
+    ddf = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    kws = spark.createDataFrame([(w,) for w in words + ["APP", "", None, "NOWHERE"]], "keyword string")
+    want = sorted((w, str(d)) for w in set(words) for d, t in docs if t is not None and w in t)
+    for limit in (128 << 20, 0):
+        got = contained_keywords(spark, kws, ddf, max_block_keywords=3, max_block_chars=15,
+                                 broadcast_limit_bytes=limit).collect()
+        assert sorted((r["keyword"], r["doc_id"]) for r in got) == want
+
+
 def test_hashing_vector_is_unit_length_and_deterministic():
     v = hashing_vector("Revenue grew as cash rose")
     assert v == hashing_vector("revenue grew as cash rose")
