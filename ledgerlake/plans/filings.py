@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..operators.dedup import keep_best
 from ..operators.html import html_text, index_files
+from ..operators.merge import number_rows
 from ..sources import payloads, tables
 from .dimensions import company_dimension, filing_types
 
@@ -175,8 +176,12 @@ def filing_list(spark: SparkSession, data_dir: str, ticker: str | None = None, f
         f = f.where(F.col("n_chars") > 0)
     order = [F.col("filing_date").desc(), F.col("accession_number").asc()]
     if limit is not None:
+        # At most ``limit`` rows reach the one ordered window.
         f = f.orderBy(*order).limit(int(limit))
-    ranked = f.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        ranked = f.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        # Every filing: numbered over range partitions, not in one task.
+        ranked = number_rows(f, order, "rank").withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "accession_number", "ticker", "filing_type", "filing_date", "filing_url",
                          "n_chars", F.when(F.col("n_chars") > 0, "Yes").otherwise("No").alias("has_text"))
 

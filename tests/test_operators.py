@@ -143,6 +143,22 @@ def test_contained_keywords_matches_brute_force(spark):
         assert sorted((r["keyword"], r["doc_id"]) for r in got) == want
 
 
+def test_number_rows_matches_global_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from ledgerlake.operators.merge import number_rows
+
+    rnd = random.Random(13)
+    # A third of the rows share one date, as a hot key would.
+    rows = [(f"a{i:04d}", dt.date(2024, 1, 1) if i % 3 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 40)))
+            for i in range(500)] + [("a9999", None)]
+    df = spark.createDataFrame(rows, "id string, day date").repartition(7)
+    order = [F.col("day").desc(), F.col("id").asc()]
+    want = {r["id"]: r["n"] for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("n")).collect()}
+    got = {r["id"]: r["n"] for r in number_rows(df, order, "n", start=0).collect()}
+    assert got == want
+
+
 def test_hashing_vector_is_unit_length_and_deterministic():
     v = hashing_vector("Revenue grew as cash rose")
     assert v == hashing_vector("revenue grew as cash rose")
