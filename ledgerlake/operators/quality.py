@@ -40,3 +40,22 @@ def repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number of key groups that occur more than once, as a one-row count ``n_groups``."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.count_if(F.col("n") > 1).cast("bigint").alias("n_groups"))
+
+
+class InvalidFrame(ValueError):
+    """Raised when a conformed frame is empty or lacks required columns."""
+
+
+def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Check a conformed frame before it is loaded: it must have rows, then every required column.
+
+    Emptiness is tested first and costs one row (``isEmpty`` stops at the
+    first row found); the column check reads only the schema. Returns ``df``
+    unchanged so it can sit inside a chain.
+    """
+    if df.isEmpty():
+        raise InvalidFrame("frame is empty")
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise InvalidFrame(f"missing required columns: {', '.join(missing)}")
+    return df

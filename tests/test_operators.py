@@ -159,6 +159,18 @@ def test_number_rows_matches_global_row_number(spark):
     assert got == want
 
 
+def test_require_columns_checks_rows_then_columns(spark):
+    from ledgerlake.operators.quality import InvalidFrame, require_columns
+
+    df = spark.createDataFrame([("A", 1.0)], "ticker string, close double")
+    assert require_columns(df, ["ticker", "close"]) is df
+    with pytest.raises(InvalidFrame, match="missing required columns: date"):
+        require_columns(df, ["ticker", "date"])
+    # Emptiness is reported before missing columns.
+    with pytest.raises(InvalidFrame, match="empty"):
+        require_columns(df.limit(0), ["date"])
+
+
 def test_hashing_vector_is_unit_length_and_deterministic():
     v = hashing_vector("Revenue grew as cash rose")
     assert v == hashing_vector("revenue grew as cash rose")
