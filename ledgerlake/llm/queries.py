@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, extract, jaccard, pieces
+from ledgerlake.llm import archives, decontaminate, extract, jaccard, licenses, pieces, quality, urls
+
+#: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +60,38 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.read_warc(spark, folder).select(
         F.expr("try_cast(name as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.expr("try_cast(refers_to_name as bigint)").alias("refers_to"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are a known license text as a whole, and license notices that are a line of a document.
+
+    One row per document: doc_id, canonical_sha256, license_id and notices.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan(docs, licenses.known_licenses(spark)).drop("text")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for the URL of every page: page_id, host, path, rule and verdict."""
+    return urls.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a verdict for every document.
+
+    One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
+    the distances from the usual characters and words of its language.
+    """
+    measured = quality.measure(_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text").checkpoint()
+    return quality.judge(measured, quality.references(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in 10-word passages of benchmark items.
+
+    One row per document: doc_id, n_words, n_hit, n_items, items_sha256 (of the items' ids, comma-joined) and contaminated.
+    """
+    found = decontaminate.find(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
