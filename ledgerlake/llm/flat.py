@@ -134,3 +134,9 @@ def ranges(counts: np.ndarray) -> np.ndarray:
     """0 .. c-1 for each count c, one after another."""
     total = int(counts.sum())
     return np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def grams(prefix: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every n consecutive values behind a prefix hash."""
+    count = len(prefix) - n
+    return mix((prefix[n:] - prefix[:count]) * powers(_INVERSE, len(prefix) - 1)[:count])

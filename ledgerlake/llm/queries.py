@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, decontaminate, extract, jaccard, licenses, pieces, quality, urls
+from ledgerlake.llm import archives, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
 
 #: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -95,3 +95,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.find(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def shared_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that a document before it has.
+
+    One row per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256.
+    """
+    return suffixes.remove_shared_bytes(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
