@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
+from ledgerlake.llm import archives, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
 
 #: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -103,3 +103,11 @@ def shared_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256.
     """
     return suffixes.remove_shared_bytes(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that occurred before.
+
+    One row per document: doc_id, n_words, n_removed and kept_sha256.
+    """
+    return automata.remove_repeated_words(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
