@@ -30,6 +30,8 @@ FREQUENCY_BITS = 20
 _CHUNKS = 64
 #: Lists up to this length are compared pair by pair; longer ones through their pivot.
 SHORT_LIST = 12
+#: Up to this many text hashes (8 bytes each) are broadcast to find the texts of sets that have candidates; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +127,7 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     common = ngram_frequencies(texts, "text", n)
     rows = _sets(texts, "text", n, common, percent).checkpoint()
     sets = (rows.where("set_key is not null").groupBy("set_key")
-            .agg(F.min("id").alias("first_id"), F.min("text_key").alias("text_key"),
+            .agg(F.min("id").alias("first_id"), F.max("text_key").alias("text_key"),
                  F.first("n_shingles").alias("n"), F.first("tokens").alias("prefix"))
             .withColumn("sid", F.monotonically_increasing_id()).checkpoint())
     links = _links(sets, texts, n, common, percent)
@@ -143,8 +145,8 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
     """Links between sets, enough to connect every group of linked sets."""
     entries = sets.select("sid", "n", F.expr("reduce(prefix, 0L, (s, x) -> s + shiftright(x, 56)) / size(prefix)").alias("typical"),
                           F.posexplode("prefix").alias("at", "token"))
-    lists = (entries.groupBy("token").agg(F.count("*").alias("length"), F.max(F.struct("typical", "sid")).alias("pivot"))
-             .where("length > 1").select("token", "length", F.col("pivot.sid").alias("pivot")))
+    lists = (entries.groupBy("token").agg(F.count("*").alias("length"), F.max_by("sid", "typical").alias("pivot"))
+             .where("length > 1"))
     shared = entries.join(lists, "token").select("token", "length", "pivot", "sid", "n", "at").checkpoint()
 
     short = shared.where(F.col("length") <= SHORT_LIST).select("token", "sid", "n", "at")
@@ -158,9 +160,13 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
         around.select(F.col("sid").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("is_pivot"))).checkpoint()
 
     members = pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct().join(sets.select("sid", "set_key", "text_key"), "sid")
-    wanted = texts.join(members.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    members = members.checkpoint()
+    keys = members.select("text_key").distinct()
+    if members.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    wanted = texts.join(keys, "text_key", "left_semi").select("text")
     tokens = (_sets(wanted, "text", n, common, None).join(members.select("sid", "set_key"), "set_key")
-              .select("sid", F.col("n_shingles").alias("n"), "tokens").dropDuplicates(["sid"]).checkpoint())
+              .groupBy("sid").agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")).checkpoint())
 
     compared = _with_tokens(pairs, tokens).withColumn("overlap", F.expr("size(array_intersect(ta, tb))"))
     similar = F.expr(f"100 * overlap >= {percent} * (na + nb - overlap)")
