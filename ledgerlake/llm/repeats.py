@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import flat
 
 LAST = np.iinfo(np.int64).max
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -161,8 +161,8 @@ class _Block:
             content = pa.Array.from_buffers(pa.large_binary(), len(own), [
                 None, pa.py_buffer(np.r_[0, np.cumsum(sizes)] * width), pa.py_buffer(np.ascontiguousarray(symbols))])
             yield int(part[i]), to_bytes(pa.record_batch({
-                "content": content, "anchor": self.anchors[own], "anchor_at": (self.anchor_at - self.starts)[own].astype(np.int32),
-                "doc": self.doc[own], "place": self.place[own]}))
+                "content": content, "anchor": (self.anchors[own] >> np.uint64(32)).astype(np.uint32), "anchor_at": (self.anchor_at - self.starts)[own].astype(np.int32),
+                "doc": self.doc[own], "place": self.place[own].astype(np.int32)}))
 
     def removed(self, answers: list[dict] | None, earlier: Callable) -> np.ndarray:
         """True for every symbol in a window that has an earlier place."""
@@ -209,7 +209,7 @@ def _resolve(messages: pa.Table, windows: Windows, width: int) -> pa.Table:
     own = order[first[by_place]]  # distinct fragments, earliest first
     data, offsets = flat.flat_bytes(content.take(pa.array(own)))
     counts = np.diff(offsets) // width - windows.length + 1
-    anchors = table["anchor"].to_numpy()[own]
+    anchors = table["anchor"].to_numpy()[own].astype(np.uint64)
     _, group, size = np.unique(anchors, return_inverse=True, return_counts=True)
     several = np.flatnonzero(size[group] > 1)
     begins = np.cumsum(counts) - counts
