@@ -127,8 +127,9 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     common = ngram_frequencies(texts, "text", n)
     rows = _sets(texts, "text", n, common, percent).checkpoint()
     sets = (rows.where("set_key is not null").groupBy("set_key")
-            .agg(F.min("id").alias("first_id"), F.max("text_key").alias("text_key"),
+            .agg(F.min(F.struct(F.col("id").isNull(), F.col("id").alias("id"), "text_key")).alias("first"),
                  F.first("n_shingles").alias("n"), F.first("tokens").alias("prefix"))
+            .select("set_key", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"), "n", "prefix")
             .withColumn("sid", F.monotonically_increasing_id()).checkpoint())
     links = _links(sets, texts, n, common, percent)
     groups = connected_components(links)
@@ -143,7 +144,20 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
 
 def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percent: int) -> DataFrame:
     """Links between sets, enough to connect every group of linked sets."""
-    entries = sets.select("sid", "n", F.expr("reduce(prefix, 0L, (s, x) -> s + shiftright(x, 56)) / size(prefix)").alias("typical"),
+    def compare(pairs: DataFrame) -> DataFrame:
+        """Add the sizes and the sets of both sides, made anew from the texts of just these sets."""
+        members = pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct().join(sets.select("sid", "set_key", "first_id", "first_key"), "sid").checkpoint()
+        keys, sids = members.select("first_id", "first_key"), members.select("sid", "set_key")
+        if members.count() <= BROADCAST_KEYS:
+            keys, sids = F.broadcast(keys), F.broadcast(sids)
+        # Only one copy of a text is wanted; a repeated row would do no harm.
+        wanted = texts.join(keys, texts.id.eqNullSafe(keys.first_id) & (texts.text_key == keys.first_key), "left_semi").select("text")
+        tokens = _sets(wanted, "text", n, common, None).join(sids, "set_key")
+        left = tokens.select(F.col("sid").alias("a"), F.col("n_shingles").alias("na"), F.col("tokens").alias("ta"))
+        right = tokens.select(F.col("sid").alias("b"), F.col("n_shingles").alias("nb"), F.col("tokens").alias("tb"))
+        return pairs.join(left, "a").join(right, "b")
+
+    entries = sets.select("sid", "n", F.expr("cast(reduce(prefix, 0L, (s, x) -> s + shiftright(x, 56)) / size(prefix) as int)").alias("typical"),
                           F.posexplode("prefix").alias("at", "token"))
     lists = (entries.groupBy("token").agg(F.count("*").alias("length"), F.max_by("sid", "typical").alias("pivot"))
              .where("length > 1"))
@@ -159,16 +173,7 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
     pairs = direct.withColumn("is_pivot", F.lit(False)).unionByName(
         around.select(F.col("sid").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("is_pivot"))).checkpoint()
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct().join(sets.select("sid", "set_key", "text_key"), "sid")
-    members = members.checkpoint()
-    keys = members.select("text_key").distinct()
-    if members.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    wanted = texts.join(keys, "text_key", "left_semi").select("text")
-    tokens = (_sets(wanted, "text", n, common, None).join(members.select("sid", "set_key"), "set_key")
-              .groupBy("sid").agg(F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")).checkpoint())
-
-    compared = _with_tokens(pairs, tokens).withColumn("overlap", F.expr("size(array_intersect(ta, tb))"))
+    compared = compare(pairs).withColumn("overlap", F.expr("size(array_intersect(ta, tb))"))
     similar = F.expr(f"100 * overlap >= {percent} * (na + nb - overlap)")
     first = compared.select("a", "b", "is_pivot", "na", similar.alias("linked"), F.when(
         F.col("is_pivot"), F.expr("sort_array(concat(array_except(ta, tb), array_except(tb, ta)))")).alias("apart"))
@@ -182,17 +187,11 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
         f"x.b = y.b and x.token = y.token and x.a <> y.a and (y.linked or x.a < y.a)"
         f" and 100 * least(x.na, y.na) >= {percent} * greatest(x.na, y.na)"
         f" and least(x.size - x.at, y.size - y.at) >= {needed}")).select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
-    second = (_with_tokens(derived, tokens).withColumn("overlap", F.expr("size(array_intersect(ta, tb))"))
+    second = (compare(derived.checkpoint()).withColumn("overlap", F.expr("size(array_intersect(ta, tb))"))
               .where(similar).select("a", "b"))
     return first.where("linked").select("a", "b").unionByName(second)
 
 
-def _with_tokens(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    left = tokens.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
-    right = tokens.select(F.col("sid").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("tb"))
-    return pairs.join(left, "a").join(right, "b")
-
-
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each group of similar documents: the one with the smallest id.
 
@@ -207,7 +206,7 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     verdict = named.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
         F.max(stays).alias("stays"), F.count("*").alias("times")).where("not stays or times > 1")
     judged = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
-        verdict, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left").checkpoint()
+        verdict, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
     once = judged.where("times is null")
     repeated = judged.where("stays and times > 1").dropDuplicates(["_id", "_key"])
     return once.unionByName(repeated).select(*docs.columns)
