@@ -9,7 +9,6 @@ ranking stay in Spark.
 from __future__ import annotations
 
 from html.parser import HTMLParser
-from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -25,20 +24,31 @@ class _TextNodes(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes: list[str] = []
         self._skip = 0
+        self._parts: list[str] = []
+
+    def end_node(self):
+        """A text node ends at a tag or a comment; the parser may hand it over in parts."""
+        node = "".join(self._parts).strip()
+        self._parts = []
+        if node:
+            self.nodes.append(node)
 
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         if tag in _SKIP_TAGS:
             self._skip += 1
 
     def handle_endtag(self, tag):
+        self.end_node()
         if tag in _SKIP_TAGS and self._skip:
             self._skip -= 1
 
+    def handle_comment(self, data):
+        self.end_node()
+
     def handle_data(self, data):
         if not self._skip:
-            node = data.strip()
-            if node:
-                self.nodes.append(node)
+            self._parts.append(data)
 
 
 def html_to_text(body: str | None) -> str | None:
@@ -48,6 +58,7 @@ def html_to_text(body: str | None) -> str | None:
     parser = _TextNodes()
     parser.feed(body)
     parser.close()
+    parser.end_node()
     return "\n".join(parser.nodes).replace("\xa0", " ")
 
 
@@ -56,104 +67,49 @@ def html_text(bodies: pd.Series) -> pd.Series:
     return bodies.map(html_to_text)
 
 
-class _FileTable(HTMLParser):
-    """Rows of the first table whose class contains ``tableFile``."""
+class _Cells(HTMLParser):
+    """Cells of the first table whose class contains a marker: texts and link targets, row by row."""
 
-    def __init__(self):
+    def __init__(self, marker: str):
         super().__init__(convert_charrefs=True)
-        self.rows: list[list[tuple[str, str, list[str]]]] = []
-        self._state = "before"
-        self._depth = 0
-        self._row = None
-        self._cell = None
-        self._row_links: list[str] = []
+        self.marker = marker
+        self.rows: list[list[dict[str, list[str]]]] = []
+        self.depth = 0
+        self.over = False
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "table":
-            if self._state == "before" and "tableFile" in (a.get("class") or ""):
-                self._state, self._depth = "inside", 1
-            elif self._state == "inside":
-                self._depth += 1
-            return
-        if self._state != "inside":
-            return
-        if tag == "tr":
-            self._row, self._row_links = [], []
-        elif tag in ("td", "th") and self._row is not None:
-            self._cell = [tag, [], []]
-        elif tag == "a" and self._row is not None and a.get("href") is not None:
-            self._row_links.append(a["href"])
-            if self._cell is not None:
-                self._cell[2].append(a["href"])
+        given = dict(attrs)
+        if tag == "table" and not self.over and (self.depth or self.marker in (given.get("class") or "")):
+            self.depth += 1
+        elif self.depth and tag == "tr":
+            self.rows.append([])
+        elif self.depth and self.rows and tag in ("th", "td"):
+            self.rows[-1].append({"texts": [], "links": []})
+        elif self.depth and self.rows and self.rows[-1] and tag == "a" and given.get("href"):
+            self.rows[-1][-1]["links"].append(given["href"])
 
     def handle_endtag(self, tag):
-        if self._state != "inside":
-            return
-        if tag == "table":
-            self._depth -= 1
-            if self._depth == 0:
-                self._state = "done"
-        elif tag in ("td", "th") and self._cell is not None and self._row is not None:
-            self._row.append((self._cell[0], "".join(self._cell[1]).strip(), self._cell[2]))
-            self._cell = None
-        elif tag == "tr" and self._row is not None:
-            self.rows.append((self._row, self._row_links))
-            self._row = None
+        if tag == "table" and self.depth:
+            self.depth -= 1
+            self.over = not self.depth
 
     def handle_data(self, data):
-        if self._state == "inside" and self._cell is not None:
-            self._cell[1].append(data)
-
+        if self.depth and self.rows and self.rows[-1]:
+            self.rows[-1][-1]["texts"].append(data)
 
-FILE_ROW = T.StructType([
-    T.StructField("pos", T.IntegerType()), T.StructField("href", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("doc_type", T.StringType()),
-    T.StructField("description", T.StringType())])
 
+CELL_ROWS = T.ArrayType(T.ArrayType(T.StructType([
+    T.StructField("text", T.StringType()), T.StructField("links", T.ArrayType(T.StringType()))])))
 
-def index_file_rows(body: str | None, page_url: str | None) -> list[dict]:
-    """Candidate documents listed on a filing index page, in table order.
 
-    ``href`` is the listed link (an inline-viewer link unwrapped to its file
-    path) and ``url`` that link resolved against the index page's folder.
-    """
-    if not body:
-        return []
-    parser = _FileTable()
-    parser.feed(body)
+def table_cells(body: str | None, marker: str) -> list[list[dict]]:
+    parser = _Cells(marker)
+    parser.feed(body or "")
     parser.close()
-    if not parser.rows:
-        return []
-    header = [text.lower() for _, text, _ in parser.rows[0][0]]
-
-    def col(label):
-        return header.index(label) if label in header else None
-
-    doc_col, type_col, desc_col = col("document"), col("type"), col("description")
-    base = "/".join((page_url or "").split("/")[:-1]) + "/"
-    out = []
-    for pos, (cells, links) in enumerate(parser.rows[1:]):
-        tds = [c for c in cells if c[0] == "td"]
-        if not tds:
-            continue
-        href = None
-        if doc_col is not None and doc_col < len(tds) and tds[doc_col][2]:
-            href = tds[doc_col][2][0]
-            if "/ix?doc=" in href:
-                href = href.split("doc=")[1]
-                href = href if href.startswith("/") else "/" + href
-        if not href and links:
-            href = links[0]
-        if not href:
-            continue
-        url = href if href.startswith("http") else urljoin(base, href)
-        doc_type = tds[type_col][1] if type_col is not None and type_col < len(tds) else ""
-        desc = tds[desc_col][1] if desc_col is not None and desc_col < len(tds) else ""
-        out.append({"pos": pos, "href": href, "url": url, "doc_type": doc_type, "description": desc})
-    return out
-
-
-@F.pandas_udf(T.ArrayType(FILE_ROW))
-def index_files(bodies: pd.Series, urls: pd.Series) -> pd.Series:
-    return pd.Series([index_file_rows(b, u) for b, u in zip(bodies, urls)])
+    return [[{"text": "".join(c["texts"]).strip(), "links": c["links"]} for c in row] for row in parser.rows]
+
+
+@F.pandas_udf(CELL_ROWS)
+def file_table(bodies: pd.Series) -> pd.Series:
+    """The file table of a filing index page, as plain cells."""
+    return bodies.map(lambda body: table_cells(body, "tableFile"))

@@ -15,16 +15,24 @@ def profiled_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The name comes from the newest profile. For sector, industry, country and
     exchange, the newest profile that sent the key decides, even when it sent
-    NULL; profiles that left the key out do not touch it.
+    NULL; profiles that left the key out do not touch it. ``_sent_<field>`` tells whether any profile sent it.
     """
     prof = payloads.quote_profiles(tables.vendor_payloads(spark, data_dir))
     name = F.coalesce("longName", "shortName", "ticker")
     aggs = [F.max_by(name, F.struct("fetched_at", "payload_id")).alias("company_name")]
     for f in TYPE1_FIELDS:
         aggs.append(F.max_by(F.col(f), F.when(F.col(f"has_{f}"), F.struct("fetched_at", "payload_id"))).alias(f))
+        aggs.append(F.max(f"has_{f}").alias(f"_sent_{f}"))
     return prof.groupBy("ticker").agg(*aggs)
 
 
+def described_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled companies as dimension members, with ``Unknown`` for missing text."""
+    prof = profiled_companies(spark, data_dir)
+    return prof.withColumns({f: F.coalesce(F.col(f), F.lit("Unknown")) for f in ("sector", "industry", "country")}
+                            | {"is_index": F.col("ticker").startswith("^")})
+
+
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current company dimension: profiled companies plus placeholders for bar-only tickers.
 

@@ -9,12 +9,12 @@ accession number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..operators.dedup import keep_best
-from ..operators.html import html_text, index_files
+from ..operators.html import file_table, html_text
 from ..operators.merge import number_rows
 from ..sources import payloads, tables
 from .dimensions import company_dimension, filing_types
@@ -51,15 +51,27 @@ def latest_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def main_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main document url per filing from its newest index page (NULL when no listed file qualifies)."""
     idx = latest_pages(spark, data_dir, "index")
-    rows = idx.select("accession_number", F.explode(index_files("body", "url")).alias("r"))
-    href = F.lower(F.col("r.href"))
-    html = href.endswith(".htm") | href.endswith(".html")
-    desc = F.lower(F.col("r.description"))
-    rank = (F.when(html & F.col("r.doc_type").isin(*PRIMARY_FORMS), 1)
-            .when(html & ~href.contains("filingsummary") & ~desc.contains("exhibit"), 2)
-            .when(href.endswith(".txt") & (desc.contains("complete") | desc.contains("submission")), 3)
-            .when(href.endswith(".txt"), 4))
-    ranked = rows.select("accession_number", rank.alias("rank"), F.col("r.pos").alias("pos"), F.col("r.url").alias("url"))
+    listed = idx.select("accession_number", F.col("url").alias("page"), file_table("body").alias("cells"))
+    heads = F.transform(F.get("cells", F.lit(0)), lambda c: F.lower(c["text"]))
+    rows = listed.withColumn("heads", heads).select("accession_number", "page", "heads", F.posexplode(F.slice("cells", 2, 1 << 20)).alias("pos", "row"))
+
+    def cell(head: str) -> Column:
+        return F.get("row", F.array_position("heads", F.lit(head)).cast("int") - 1)
+
+    # The document's own link, or else the first one of the row; the inline viewer names the file behind `doc=`.
+    link = F.coalesce(F.get(cell("document")["links"], F.lit(0)), F.get(F.flatten(F.col("row.links")), F.lit(0)))
+    rows = rows.withColumns({"link": F.regexp_replace(link, r"^.*/ix\?doc=/?", "/"), "doc_type": F.coalesce(cell("type")["text"], F.lit("")),
+                             "desc": F.lower(F.coalesce(cell("description")["text"], F.lit("")))})
+    site, folder = F.regexp_extract("page", r"^[A-Za-z]+://[^/]+", 0), F.regexp_extract("page", r"^.*/", 0)
+    rows = rows.withColumn("url", F.when(F.col("link").rlike("^[A-Za-z]+://"), F.col("link"))
+                           .when(F.col("link").startswith("/"), F.concat(site, "link")).otherwise(F.concat(folder, "link")))
+    name, desc = F.lower("link"), F.col("desc")
+    html = name.endswith(".htm") | name.endswith(".html")
+    rank = (F.when(html & F.col("doc_type").isin(*PRIMARY_FORMS), 1)
+            .when(html & ~name.contains("filingsummary") & ~desc.contains("exhibit"), 2)
+            .when(name.endswith(".txt") & (desc.contains("complete") | desc.contains("submission")), 3)
+            .when(name.endswith(".txt"), 4))
+    ranked = rows.select("accession_number", rank.alias("rank"), "pos", "url")
     ranked = ranked.where(F.col("rank").isNotNull())
     best = ranked.groupBy("accession_number").agg(F.min_by("url", F.struct("rank", "pos")).alias("document_url"))
     return idx.select("accession_number").join(best, "accession_number", "left")

@@ -255,7 +255,7 @@ def approx_asset_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     """
     parts = []
     for feed, frames in feed_keys(spark, data_dir).items():
-        rows = _union([f.dropna(subset=["entity"]).withColumn("part", F.lit(i)) for i, f in enumerate(frames)])
+        rows = _union([f.dropna(subset=["entity", "day"]).withColumn("part", F.lit(i)) for i, f in enumerate(frames)])
         day_key = F.when(F.col("day").isNotNull(), F.concat_ws("\u0001", F.col("part").cast("string"), "entity", "day"))
         agg = rows.agg(F.count(F.lit(1)).alias("n_rows"),
                        F.approx_count_distinct("entity", rsd).alias("approx_entities"),
@@ -287,7 +287,7 @@ def dq_crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treasury_yield_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed treasury observations as bond rows, every fetch kept."""
-    obs = payloads.observations(tables.vendor_payloads(spark, data_dir))
+    obs = payloads.raw_observations(tables.vendor_payloads(spark, data_dir)).where(F.col("value").isNotNull())
     tenors = catalog.entries(spark, data_dir, "treasury").select("code", "tenor")
     df = obs.join(tenors, "code")
     return df.select(F.concat(F.lit("US_TREASURY_"), F.col("tenor")).alias("isin"), "date",

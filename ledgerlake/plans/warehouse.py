@@ -106,9 +106,12 @@ def warehouse_copy_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_result(df: DataFrame, out_dir: str) -> DataFrame:
     """Write a result as CSV with a header and as JSON records; return the CSV read back with the same types."""
-    df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/csv")
+    # Spaces, line breaks, quotes, and empty strings beside NULLs all survive the way back.
+    text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+            "nullValue": "\\N"}
+    df.write.mode("overwrite").options(**text).csv(f"{out_dir}/csv")
     df.write.mode("overwrite").json(f"{out_dir}/json")
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(f"{out_dir}/csv")
+    return df.sparkSession.read.schema(df.schema).options(**text, multiLine=True).csv(f"{out_dir}/csv")
 
 
 def result_export(spark: SparkSession, data_dir: str,

@@ -9,7 +9,6 @@ themselves when it is unset.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +43,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder of the session, as the cluster configured it."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder as it was configured, the same for every application that uses it."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if root and not own:
+        spark.sparkContext.setCheckpointDir(root)
+    if own and not root:
+        root = own.rstrip("/").rpartition("/")[0]  # Spark adds a folder for each application
     if not root and required:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for durable state")
     return root
@@ -62,5 +61,5 @@ def state_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
     The same landing folder always maps to the same place, so rerunning a load
     merges into what an earlier run stored instead of starting over.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerlake/{purpose}-{tag}"

@@ -20,9 +20,14 @@ def endpoint(payloads: DataFrame, name: str, ok_only: bool = True) -> DataFrame:
     return df.where(F.col("http_status") == 200) if ok_only else df
 
 
+def is_json(payload: Column) -> Column:
+    """Whether a body parses as JSON, whatever its size and even if a key repeats."""
+    return F.get_json_object(payload, "$").isNotNull()
+
+
 def top_level_keys(payload: Column) -> Column:
     """Keys of a JSON object body; NULL when the body is not a JSON object."""
-    return F.when(F.try_parse_json(payload).isNotNull(), F.json_object_keys(payload))
+    return F.when(is_json(payload), F.json_object_keys(payload))
 
 
 def has_key(payload: Column, key: str) -> Column:
@@ -262,10 +267,8 @@ def feed_entries(payloads: DataFrame) -> DataFrame:
 def company_facts(payloads: DataFrame) -> DataFrame:
     """Company-facts documents kept as text, with their filer id and a validity flag."""
     df = endpoint(payloads, "company_facts", ok_only=False)
-    parsed = F.try_parse_json("payload")
-    valid = parsed.isNotNull()
-    cik = F.try_variant_get(parsed, "$.cik", "string")
-    cik = F.regexp_replace(cik, r"\.0+$", "")
+    valid = is_json(F.col("payload"))
+    cik = F.regexp_replace(F.get_json_object("payload", "$.cik"), r"\.0+$", "")
     return df.select(
         "payload_id", F.col("request_key").alias("ticker"),
         F.when(valid & cik.rlike(r"^\d+$"), F.lpad(cik, 10, "0")).alias("cik"),
