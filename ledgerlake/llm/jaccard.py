@@ -4,7 +4,7 @@ Two documents link when the Jaccard similarity of their sets of word n-grams rea
 The join works on an inverted index of each set's rarest n-grams:
 
 * Positions in the index are kept in one global order, rare n-grams first. A pair is skipped when the
-  positions at which it meets leave too few n-grams for the needed overlap.
+  positions at which it meets, or all that the indexed parts share, leave too few n-grams for the needed overlap.
 * In a long index list, every set is compared with one pivot, the list's most typical set. The answers
   of all other pairs follow from how both sets differ from the pivot: if two sets share none of these
   differences, they can only link when both link to the pivot, and then they are in one group already.
@@ -29,7 +29,7 @@ from ledgerlake.llm.components import connected_components
 FREQUENCY_BITS = 20
 _CHUNKS = 64
 #: Lists up to this length are compared pair by pair; longer ones through their pivot.
-SHORT_LIST = 12
+SHORT_LIST = 100
 #: Up to this many text hashes (8 bytes each) are broadcast to find the texts of sets that have candidates; more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -169,6 +169,12 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
     direct = one.join(two, F.expr(
         f"x.token = y.token and x.sid < y.sid and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
         f" and least(x.n - x.at, y.n - y.at) >= {needed}")).select(F.col("x.sid").alias("a"), F.col("y.sid").alias("b")).distinct()
+    # Up to where the shorter prefix ends, both sets are known. What they share there, and all that may follow, must be enough.
+    for side in "ab":
+        direct = direct.join(sets.select(F.col("sid").alias(side), F.col("n").alias(f"n{side}"), F.col("prefix").alias(f"p{side}")), side)
+    known = "size(filter({0}, x -> x <= least(element_at(pa, -1), element_at(pb, -1))))"
+    direct = direct.where(f"size(array_intersect(pa, pb)) + least(na - {known.format('pa')}, nb - {known.format('pb')})"
+                          f" >= ceil({percent} * (na + nb) / {100 + percent})").select("a", "b")
     around = shared.where((F.col("length") > SHORT_LIST) & (F.col("sid") != F.col("pivot"))).select("pivot", "sid").distinct()
     pairs = direct.withColumn("is_pivot", F.lit(False)).unionByName(
         around.select(F.col("sid").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("is_pivot"))).checkpoint()
