@@ -121,7 +121,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
 
     windows = Windows(length, max(2, length // 3), symbols, lambda words: words, lambda found: first_equal(found, length),
                       lambda doc, place, own_doc, own_place: (doc < own_doc) | ((doc == own_doc) & (place < own_place)))
-    fields = docs.schema.fields
+    fields = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "kept_sha256")]
 
     def finish(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
         starts, ends, before = flat.words(data, offsets)

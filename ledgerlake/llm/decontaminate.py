@@ -46,6 +46,7 @@ def find(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text",
     texts have no words. Items with a NULL id count as hits without being named. Documents are matched by their text, so repeated rows and
     ids do not matter.
     """
+    docs = docs.drop("text_key", "found", "n_words", "n_hit", "item_ids", "hits")
     ngrams = benchmark_ngrams(items, n, item_id, item_text).checkpoint()
     sizes = sorted(r[0] for r in ngrams.select("size").distinct().collect()) or [n]
     keyed = ngrams.withColumn("hashes", F.expr("transform(ngram, x -> xxhash64(x))"))
@@ -77,10 +78,12 @@ def clean(docs: DataFrame, items: DataFrame, n: int = 10, most: float = 0.2, tex
 
     The other columns stay as they are. Clean documents keep their exact text; so do documents without words.
     """
-    found = find(docs, items, n, text_col, **columns).where(f"n_hit <= {most} * n_words")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), text_col)
+    found = find(whole, items, n, text_col, **columns).where(f"n_hit <= {most} * n_words")
     # Each piece is a word with the separators before it; what follows the last word stays.
     pieces = F.regexp_extract_all(text_col, F.lit(f"(?s){SEPARATORS_CASED[:-1]}*{WORD_CASED}"), F.lit(0))
     cut = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
     rest = let(F.array_distinct(cut), lambda c: F.filter(pieces, lambda _, i: ~F.array_contains(c, i)))
     tail = F.regexp_extract(text_col, f"{SEPARATORS_CASED[:-1]}*$", 0)
-    return found.withColumn(text_col, F.when(F.col("n_hit") > 0, F.concat(F.array_join(rest, ""), tail)).otherwise(F.col(text_col))).select(*docs.columns)
+    cleaned = F.when(F.col("n_hit") > 0, F.concat(F.array_join(rest, ""), tail)).otherwise(F.col(text_col))
+    return found.select(*[cleaned.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -163,9 +163,7 @@ def _blocks(top: Node, blocks: list[list[str]]) -> None:
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """Replace a column of HTML by `text_col`, the main text of each page; NULL or empty HTML gives an empty text."""
-    kept = [f for f in pages.schema.fields if f.name != html_col]
-    if text_col in (f.name for f in kept):
-        raise ValueError(f"there is a column {text_col} already")
+    kept = [f for f in pages.schema.fields if f.name not in (html_col, text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

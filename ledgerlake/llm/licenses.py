@@ -40,6 +40,7 @@ def scan(docs: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame
                .groupBy(F.sha2("form", 256).alias("canonical_sha256")).agg(F.min("license_id").alias("license_id"))).checkpoint()
     # A license registry has some hundred entries, so its lines can be looked up in a literal map.
     by_digest = F.create_map(*[F.lit(v) for row in digests.collect() for v in row])
+    docs = docs.drop("canonical_sha256", "license_id", "notices")
     lines = F.filter(F.split(text_col, "\n"), lambda s: F.lower(s).rlike("licen[sc]e"))
     found = F.transform(lines, lambda s: F.element_at(by_digest, F.sha2(canonical(s), 256)))
     return (docs.withColumn("canonical_sha256", F.sha2(canonical(F.col(text_col)), 256))

@@ -220,13 +220,9 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
 
     The ids are those of the sentencepiece library without sampling. A NULL or empty text has the end id only.
     """
-    if ids_col in docs.columns:
-        raise ValueError(f"there is a column {ids_col} already")
-    return _apply(docs, model_file, text_col, ids_col, "array<int>", True)
+    return _apply(docs.drop(ids_col), model_file, text_col, ids_col, "array<int>", True)
 
 
 def decode(docs: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that a column of SentencePiece ids stands for. NULL or an empty list gives an empty text."""
-    if text_col in docs.columns:
-        raise ValueError(f"there is a column {text_col} already")
-    return _apply(docs, model_file, ids_col, text_col, "string", False)
+    return _apply(docs.drop(text_col), model_file, ids_col, text_col, "string", False)

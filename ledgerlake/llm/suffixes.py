@@ -123,7 +123,7 @@ def remove_shared_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id
     """
     windows = Windows(length, min(20, length // 2), lambda data, offsets: (data, offsets), flat.byte_weights,
                       lambda found: first_equal(found, length), lambda doc, place, own_doc, own_place: doc < own_doc)
-    fields = docs.schema.fields
+    fields = [f for f in docs.schema.fields if f.name not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
 
     def finish(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
         opens = removed.copy()

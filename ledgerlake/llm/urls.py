@@ -88,9 +88,10 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str =
     without a rule is blocked if the smoothed share of blocked URLs under its template is over `limit`. A URL
     without a host is allowed. Repeated rows are judged alike.
     """
-    ruled = with_rule(with_parts(urls, url_col), rules)
+    kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict", "rule_verdict", "leaf", "learned")]
+    ruled = with_rule(with_parts(urls.select(*kept), url_col), rules)
     templates, leaf = path_templates(ruled, F.col("rule_verdict") == "block")
     rejected = templates.where(F.col("purity") > limit).select("host", "leaf", F.lit("block").alias("learned"))
     return (ruled.withColumn("leaf", leaf).join(rejected, ["host", "leaf"], "left")
             .withColumn("verdict", F.coalesce("rule_verdict", "learned", F.lit("allow")))
-            .select(*urls.columns, "host", "path", "rule", "verdict"))
+            .select(*kept, "host", "path", "rule", "verdict"))
