@@ -29,7 +29,7 @@ from ledgerlake.llm.components import connected_components
 FREQUENCY_BITS = 20
 _CHUNKS = 64
 #: Lists up to this length are compared pair by pair; longer ones through their pivot.
-SHORT_LIST = 100
+SHORT_LIST = 30
 #: Up to this many text hashes (8 bytes each) are broadcast to find the texts of sets that have candidates; more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -163,18 +163,19 @@ def _links(sets: DataFrame, texts: DataFrame, n: int, common: np.ndarray, percen
              .where("length > 1"))
     shared = entries.join(lists, "token").select("token", "length", "pivot", "sid", "n", "at").checkpoint()
 
-    short = shared.where(F.col("length") <= SHORT_LIST).select("token", "sid", "n", "at")
+    # A pair's shared entries say how much the indexed parts have in common; entries of long lists may come on top. What
+    # follows after the indexed part of either set is bounded by its length.
+    long_entries = shared.where(F.col("length") > SHORT_LIST).groupBy("sid").agg(F.count("*").alias("more"))
+    short = shared.where(F.col("length") <= SHORT_LIST).join(long_entries, "sid", "left").select(
+        "token", "sid", "n", "at", F.coalesce("more", F.lit(0)).alias("more"))
     one, two = short.alias("x"), short.alias("y")
-    needed = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
-    direct = one.join(two, F.expr(
-        f"x.token = y.token and x.sid < y.sid and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-        f" and least(x.n - x.at, y.n - y.at) >= {needed}")).select(F.col("x.sid").alias("a"), F.col("y.sid").alias("b")).distinct()
-    # Up to where the shorter prefix ends, both sets are known. What they share there, and all that may follow, must be enough.
-    for side in "ab":
-        direct = direct.join(sets.select(F.col("sid").alias(side), F.col("n").alias(f"n{side}"), F.col("prefix").alias(f"p{side}")), side)
-    known = "size(filter({0}, x -> x <= least(element_at(pa, -1), element_at(pb, -1))))"
-    direct = direct.where(f"size(array_intersect(pa, pb)) + least(na - {known.format('pa')}, nb - {known.format('pb')})"
-                          f" >= ceil({percent} * (na + nb) / {100 + percent})").select("a", "b")
+    met = one.join(two, F.expr(f"x.token = y.token and x.sid < y.sid and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+    direct = (met.groupBy(F.col("x.sid").alias("a"), F.col("y.sid").alias("b"))
+              .agg(F.count("*").alias("common"),
+                   F.max(F.expr("least(x.n - x.at, y.n - y.at)")).alias("left"), F.max(F.expr("least(x.more, y.more)")).alias("more"),
+                   F.max(F.expr("greatest(x.n, y.n)")).alias("larger"), F.max(F.expr("x.n + y.n")).alias("both"))
+              .withColumn("needed", F.expr(f"ceil({percent} * both / {100 + percent})"))
+              .where(f"left >= needed and common + more + ceil({percent} * larger / 100) - 1 >= needed").select("a", "b"))
     around = shared.where((F.col("length") > SHORT_LIST) & (F.col("sid") != F.col("pivot"))).select("pivot", "sid").distinct()
     pairs = direct.withColumn("is_pivot", F.lit(False)).unionByName(
         around.select(F.col("sid").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("is_pivot"))).checkpoint()
