@@ -550,3 +550,20 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     agg = rets.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_returns"), q.alias("q"))
     return agg.select("ticker", "n_returns", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p95"))
+
+
+def crypto_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's share of the crypto volume traded on a day; NULL without a volume or a total."""
+    quotes = facts.crypto_prices(spark, data_dir).select("date", "symbol", "trading_volume")
+    # A day has one row per asset, so its window is small.
+    total = F.sum("trading_volume").over(Window.partitionBy("date")).alias("total_volume")
+    return quotes.select("*", total).withColumn(
+        "share_percent", F.when(F.col("total_volume") != 0, F.col("trading_volume") / F.col("total_volume") * 100))
+
+
+def stock_returns_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close of each stock's last day in a week, its trading days, and the return since the stock's week before."""
+    weeks = (facts.stock_facts(spark, data_dir).groupBy("ticker", F.date_trunc("week", "date").cast("date").alias("week_start"))
+             .agg(F.count("*").alias("trading_days"), F.max_by("close", "date").alias("close")))
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("week_start"))
+    return weeks.withColumn("return_percent", F.when(before != 0, (F.col("close") / before - 1) * 100))
