@@ -28,10 +28,10 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**n modulo 2**64, kept for the next block."""
+    """base**0 .. base**n modulo 2**64. The table is kept for the next block and grows in steps of 2 MB."""
     have = _powers.get(base)
     if have is None or len(have) <= n:
-        steps = np.full(max(n + 1, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full((n >> 18) + 1 << 18, base, dtype=np.uint64)
         steps[0] = 1
         have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return have[:n + 1]

@@ -20,6 +20,8 @@ from ledgerlake.llm import flat
 
 _NONE = np.iinfo(np.int32).max
 _SPACE = "▁"
+#: Bytes of text that are encoded at once; encoding takes some forty times as much memory.
+_BLOCK = 1 << 20
 
 
 class Vocabulary:
@@ -71,8 +73,8 @@ class Vocabulary:
         self.word_ids, self.word_counts, self.word_first = (np.zeros(0, dtype=t) for t in (np.int32, np.int64, np.int64))
 
     def _words(self, words: list[bytes]) -> np.ndarray:
-        """Codes of distinct words; the ids of earlier blocks' words are kept, for a million words at most."""
-        if len(self.codes) + len(words) > 1_000_000:
+        """Codes of distinct words; the ids of earlier blocks' words are kept, for 200,000 words at most."""
+        if len(self.codes) + len(words) > 200_000:
             self._forget()
         new = [w for w in words if w not in self.codes]
         if new:
@@ -204,7 +206,7 @@ def _apply(docs: DataFrame, model_file: str, column: str, out: str, kind: str, e
         vocabulary = _vocabulary(model.value)
         for batch in batches:
             if encode:
-                for rows, _, _ in flat.text_blocks(batch, column):
+                for rows, _, _ in flat.text_blocks(batch, column, _BLOCK):
                     yield rows.append_column(out, vocabulary.encode(rows.column(column)))
             else:
                 for at in range(0, batch.num_rows, 1000):
