@@ -37,15 +37,8 @@ def benchmark_ngrams(items: DataFrame, n: int, id_col: str, text_col: str) -> Da
     return windows.groupBy("ngram", "size").agg(F.collect_set("item").alias("items"))
 
 
-def find(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add `n_words`, `n_hit`, `item_ids` and `hits` to every document.
-
-    Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A document word is hit
-    if it lies in an occurrence of n consecutive words of an item, or of a whole item that has fewer. `hits` are
-    the occurrences (at, size, items), in order; `item_ids` the items found, sorted as strings. NULL and empty
-    texts have no words. Items with a NULL id count as hits without being named. Documents are matched by their text, so repeated rows and
-    ids do not matter.
-    """
+def _match(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """What `find` adds, and `found`, the windows whose hashes match: NULL for most documents."""
     docs = docs.drop("text_key", "found", "n_words", "n_hit", "item_ids", "hits")
     ngrams = benchmark_ngrams(items, n, item_id, item_text).checkpoint()
     sizes = sorted(r[0] for r in ngrams.select("size").distinct().collect()) or [n]
@@ -70,7 +63,19 @@ def find(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text",
     covered = F.expr("reduce(hits, named_struct('n', 0L, 'end', 0), (s, h) -> named_struct("
                      "'n', s.n + greatest(0, h.at + h.size - greatest(s.end, h.at)), 'end', greatest(s.end, h.at + h.size)), s -> s.n)")
     return joined.select(*docs.columns, F.col("_true.n_words").alias("n_words"), covered.alias("n_hit"),
-                         F.expr("array_sort(array_distinct(flatten(transform(hits, h -> h.items))))").alias("item_ids"), "hits")
+                         F.expr("array_sort(array_distinct(flatten(transform(hits, h -> h.items))))").alias("item_ids"), "hits", "found")
+
+
+def find(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Add `n_words`, `n_hit`, `item_ids` and `hits` to every document.
+
+    Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A document word is hit
+    if it lies in an occurrence of n consecutive words of an item, or of a whole item that has fewer. `hits` are
+    the occurrences (at, size, items), in order; `item_ids` the items found, sorted as strings. NULL and empty
+    texts have no words. Items with a NULL id count as hits without being named. Documents are matched by their
+    text, so repeated rows and ids do not matter.
+    """
+    return _match(docs, items, n, text_col, item_id, item_text).drop("found")
 
 
 def clean(docs: DataFrame, items: DataFrame, n: int = 10, most: float = 0.2, text_col: str = "text", **columns: str) -> DataFrame:
@@ -79,11 +84,12 @@ def clean(docs: DataFrame, items: DataFrame, n: int = 10, most: float = 0.2, tex
     The other columns stay as they are. Clean documents keep their exact text; so do documents without words.
     """
     whole = docs.select(F.struct(*docs.columns).alias("row"), text_col)
-    found = find(whole, items, n, text_col, **columns).where(f"n_hit <= {most} * n_words")
+    # Documents without a matching hash are passed on before their words are looked at again.
+    found = _match(whole, items, n, text_col, **columns).where(f"found is null or n_hit <= {most} * n_words")
     # Each piece is a word with the separators before it; what follows the last word stays.
     pieces = F.regexp_extract_all(text_col, F.lit(f"(?s){SEPARATORS_CASED[:-1]}*{WORD_CASED}"), F.lit(0))
     cut = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
     rest = let(F.array_distinct(cut), lambda c: F.filter(pieces, lambda _, i: ~F.array_contains(c, i)))
     tail = F.regexp_extract(text_col, f"{SEPARATORS_CASED[:-1]}*$", 0)
-    cleaned = F.when(F.col("n_hit") > 0, F.concat(F.array_join(rest, ""), tail)).otherwise(F.col(text_col))
+    cleaned = F.when(F.col("found").isNotNull() & (F.col("n_hit") > 0), F.concat(F.array_join(rest, ""), tail)).otherwise(F.col(text_col))
     return found.select(*[cleaned.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
