@@ -26,10 +26,14 @@ AS_OF = "2024-12-31"
 
 # --------------------------------------------------------------- helpers
 
-def class_series(spark: SparkSession, data_dir: str, asset_class: str) -> DataFrame:
-    """Long-format facts of one asset class: entity, source, date, value, change_percent."""
+def class_series(spark: SparkSession, data_dir: str, asset_class: str, newest_days: int | None = None) -> DataFrame:
+    """Long-format facts of one asset class: entity, source, date, value, change_percent.
+
+    With ``newest_days``, stock rows older than the class's newest so many days are not read; other classes are whole.
+    """
     if asset_class == "stock":
-        df = facts.stock_facts(spark, data_dir)
+        since = None if newest_days is None else facts.day_from_newest(spark, data_dir, newest_days)
+        df = facts.stock_facts(spark, data_dir, since)
         return df.select(F.col("ticker").alias("entity"), "source", "date", F.col("close").alias("value"),
                          F.col("price_change_percent").alias("change_percent"))
     if asset_class == "crypto":
@@ -275,7 +279,7 @@ def futures_spot_basis(spark: SparkSession, data_dir: str,
 
 def latest_snapshot(spark: SparkSession, data_dir: str, asset_class: str = "stock") -> DataFrame:
     """Rows of one class dated on that class's latest stored date."""
-    df = class_series(spark, data_dir, asset_class)
+    df = class_series(spark, data_dir, asset_class, newest_days=1)
     latest = df.join(df.agg(F.max("date").alias("date")), "date", "left_semi")
     return latest.select("entity", "source", "date", "value", "change_percent")
 
@@ -310,7 +314,7 @@ def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest value per entity among each class's newest rows (30, or 20 for indicators)."""
     out = None
     for cls, n in (("stock", 30), ("crypto", 30), ("commodity", 30), ("economic", 20)):
-        df = class_series(spark, data_dir, cls)
+        df = class_series(spark, data_dir, cls, newest_days=n)  # each day has a row at least
         order = [F.col("date").desc(), F.col("entity").asc(), F.col("source").asc()]
         newest = df.orderBy(*order).limit(n)
         # At most n rows reach this window: the limit above is the snapshot itself.
@@ -423,7 +427,7 @@ def asset_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_rows(spark: SparkSession, data_dir: str, fact: str = "stock", n: int = 10,
                 category: str | None = None) -> DataFrame:
     """Newest n stored rows of one fact by date, then entity, then source."""
-    df = class_series(spark, data_dir, fact)
+    df = class_series(spark, data_dir, fact, newest_days=int(n))  # each day has a row at least
     if fact == "commodity" and category is not None:
         cat = catalog.entries(spark, data_dir, "future", "spot").where(F.col("category") == category)
         df = df.join(cat.select(F.col("code").alias("entity")), "entity", "left_semi")

@@ -81,6 +81,15 @@ def stock_facts(spark: SparkSession, data_dir: str, since: str | None = None, un
     return stocks.withColumn("source", F.lit("quotehub"))
 
 
+def day_from_newest(spark: SparkSession, data_dir: str, n: int) -> str | None:
+    """The n-th newest day with a stock fact as ISO text, or the oldest one if there are fewer; None without any."""
+    bars = bar_candidates(tables.price_bars(spark, data_dir)).select("ticker", "date").distinct()
+    stocks = bars.join(catalog.non_stock_bar_codes(spark, data_dir), bars["ticker"] == F.col("code"), "left_anti")
+    newest = stocks.select("date").distinct().orderBy(F.col("date").desc()).limit(max(n, 1))
+    day = newest.agg(F.min("date")).first()[0]
+    return None if day is None else day.isoformat()
+
+
 def catalogued_bars(spark: SparkSession, data_dir: str, *catalogs: str) -> DataFrame:
     bars = stored_bars(spark, data_dir)
     return bars.join(catalog.codes(spark, data_dir, *catalogs), bars["ticker"] == F.col("code"), "left_semi")

@@ -274,6 +274,43 @@ def dq_company_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.unionByName(extra)
 
 
+def dq_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed stock bars by fetch batch: errors that reject a batch and warnings that do not.
+
+    One row per rule with the offending rows (``n_bad``) and the batches that have any (``n_batches``). NULL closes are
+    an error in batches where they exceed 0.1 % of the rows, and a warning in the others.
+    """
+    bars = tables.price_bars(spark, data_dir)
+    rows = bars.join(catalog.non_stock_bar_codes(spark, data_dir), bars["ticker"] == F.col("code"), "left_anti")
+    prices = [F.col(c) for c in ("open", "high", "low", "close", "adj_close")]
+
+    def most(test):
+        return F.greatest(*[F.coalesce(test(p), F.lit(False)) for p in prices])
+
+    counted = {
+        "null_ticker": F.col("ticker").isNull(), "invalid_date": iso_date(F.col("bar_date")).isNull(),
+        "negative_price": most(lambda p: p < 0), "negative_volume": F.col("volume") < 0,
+        "high_below_low": F.col("high") < F.col("low"), "price_above_million": most(lambda p: p > 1_000_000),
+        "high_below_open_or_close": F.coalesce(F.col("high") < F.col("open"), F.lit(False)) | (F.col("high") < F.col("close")),
+        "low_above_open_or_close": F.coalesce(F.col("low") > F.col("open"), F.lit(False)) | (F.col("low") > F.col("close"))}
+    # Per key first: rows beyond the first of a key are repeats.
+    per_key = rows.groupBy("fetched_at", "ticker", "bar_date").agg(
+        F.count("*").alias("n"), F.count_if(F.col("close").isNull()).alias("no_close"), *[F.count_if(c).alias(k) for k, c in counted.items()])
+    batches = per_key.groupBy("fetched_at").agg(
+        F.sum("n").alias("n"), F.sum("no_close").alias("no_close"), F.sum(F.col("n") - 1).alias("duplicate_ticker_date"),
+        *[F.sum(k).alias(k) for k in counted])
+    too_many = F.col("no_close") > 0.001 * F.col("n")
+    batches = batches.withColumns({"null_close": F.when(too_many, F.col("no_close")).otherwise(0),
+                                   "tolerated_null_close": F.when(too_many, 0).otherwise(F.col("no_close"))})
+    errors = ("null_ticker", "invalid_date", "null_close", "negative_price", "negative_volume", "high_below_low", "duplicate_ticker_date")
+    warnings = ("tolerated_null_close", "price_above_million", "high_below_open_or_close", "low_above_open_or_close")
+    total = batches.agg(*[F.struct(F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias("n_bad"), F.count_if(F.col(k) > 0).alias("n_batches")).alias(k)
+                          for k in (*errors, *warnings)])
+    return total.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("rule"), F.lit("ERROR" if k in errors else "WARNING").alias("severity"), F.col(k)["n_bad"].alias("n_bad"),
+                 F.col(k)["n_batches"].alias("n_batches")) for k in (*errors, *warnings)])))
+
+
 def dq_crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed crypto quotes: missing fields, negative values and repeated symbol-days, as ERROR counts."""
     q = payloads.market_chart_quotes(tables.vendor_payloads(spark, data_dir))
