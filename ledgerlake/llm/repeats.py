@@ -10,7 +10,10 @@ short messages, in two rounds:
    anchor. There all fragments that may have a window in common meet, and a function that depends on the operator
    finds the first place of every window. The answers go back to the block.
 
-So a passage that a third of all documents share is sent once per block, and no step brings documents together.
+The inner part of a passage that a third of all documents share is thus sent once per block. Where it ends, windows also
+hold each document's own words, so its anchors there have a fragment for every document. An anchor with more than CROWD
+fragments is therefore resolved window by window: digests of its windows go to partitions by their own value, once per
+block, and only equal windows meet. No step brings documents or all fragments of a common passage together.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from ledgerlake.llm import flat
 
 LAST = np.iinfo(np.int64).max
 PART_BYTES = 4 << 20
+#: Most fragments of an anchor, counted once per block, that meet in one partition.
+CROWD = 1000
 
 
 @dataclass(frozen=True)
@@ -115,6 +120,7 @@ class _Block:
         self.data, self.offsets = flat.flat_bytes(self.rows[text_col])
         self.symbols, self.before = windows.symbols(self.data, self.offsets)
         self.values = windows.values(self.symbols)
+        self.prefix = flat.prefix_hashes(self.values)
         self.starts, self.counts, self.anchors, self.anchor_at = fragments(self.values, self.before, windows)
         self.part = (self.anchors % np.uint64(parts)).astype(np.int64)
         self.key = self.part << 32 | (self.anchors >> np.uint64(32)).astype(np.int64)
@@ -122,33 +128,67 @@ class _Block:
         ids = self.rows[id_col].cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
         doc = np.searchsorted(self.before, self.starts, side="right") - 1
         self.doc, self.place = ids[doc], self.starts - self.before[doc]
-        self.length = windows.length
+        self.length, self.parts = windows.length, parts
 
-    def questions(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Distinct anchors for each partition."""
+    def _content(self, at: np.ndarray) -> np.ndarray:
+        """A hash of each of the given fragments."""
+        start, count = self.starts[at], self.counts[at]
+        return flat.mix(flat.span_hashes(self.prefix, start, start + count + self.length - 1) + count.astype(np.uint64))
+
+    def questions(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Distinct anchors for each partition, and how many distinct fragments each has."""
         part = self.keys >> 32
+        several = np.flatnonzero(self.times[self.key_of] > 1)
+        _, first = np.unique(flat.mix(self._content(several) + self.key[several].astype(np.uint64)), return_index=True)
+        sizes = np.maximum(1, np.bincount(self.key_of[several[first]], minlength=len(self.keys))).astype(np.uint32)
         edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else part
         for i, j in zip(edges[:-1], edges[1:], strict=True):
-            yield int(part[i]), (self.keys[i:j] & 0xFFFFFFFF).astype(np.uint32)
+            yield int(part[i]), (self.keys[i:j] & 0xFFFFFFFF).astype(np.uint32), sizes[i:j]
 
     def select(self, known: list[dict] | None) -> None:
-        """Keep the fragments whose anchor occurs again, here or in another block, and number the distinct ones."""
-        again = self.times > 1
+        """Keep the fragments whose anchor occurs again, here or in another block, and number the distinct ones.
+
+        Of anchors with too many fragments, the windows are kept and numbered instead.
+        """
+        again, crowded = self.times > 1, np.zeros(len(self.keys), dtype=bool)
         part = self.keys >> 32
         for answer in known or ():
             i, j = np.searchsorted(part, [answer["part"], answer["part"] + 1])
             again[i:j] |= np.unpackbits(np.frombuffer(answer["known"], dtype=np.uint8), count=j - i).astype(bool)
-        self.at = np.flatnonzero(again[self.key_of])
+            crowded[i:j] = np.unpackbits(np.frombuffer(answer["crowded"], dtype=np.uint8), count=j - i)
+        self._select_windows(np.flatnonzero(crowded[self.key_of]))
+        self.at = np.flatnonzero((again & ~crowded)[self.key_of])
         self.at = self.at[np.lexsort((self.place[self.at], self.doc[self.at]))]
-        start = self.starts[self.at]
-        prefix = flat.prefix_hashes(self.values)
-        content = flat.mix(flat.span_hashes(prefix, start, start + self.counts[self.at] + self.length - 1) + self.counts[self.at].astype(np.uint64))
-        _, first, self.number = np.unique(content, return_index=True, return_inverse=True)
+        _, first, self.number = np.unique(self._content(self.at), return_index=True, return_inverse=True)
         self.distinct = self.at[first]  # the first place in this block
         order = np.argsort(self.part[self.distinct], kind="stable")
         self.distinct = self.distinct[order]
         self.number = np.argsort(order)[self.number]
 
+    def _select_windows(self, at: np.ndarray) -> None:
+        """Number the distinct windows of the given fragments in the order of their partitions."""
+        each = self.counts[at]
+        offset = flat.ranges(each)
+        start = np.repeat(self.starts[at], each) + offset
+        doc, place = np.repeat(self.doc[at], each), np.repeat(self.place[at], each) + offset
+        # Two independent hashes, as windows of all blocks are told apart by them alone.
+        second = flat.prefix_hashes(flat.mix(self.values)) if len(at) else self.prefix
+        digests = [flat.mix(flat.span_hashes(prefix, start, start + self.length)) for prefix in (self.prefix, second)]
+        part = (digests[0] % np.uint64(self.parts)).astype(np.int64)
+        order, opens = _by_digest(*digests, doc, place, part)
+        self.window_start, self.window_doc, self.window_place = start[order], doc[order], place[order]
+        self.window_number = np.cumsum(opens) - 1
+        first = order[opens]  # the first place in this block
+        self.windows = {"one": digests[0][first], "two": digests[1][first], "doc": doc[first], "place": place[first].astype(np.int32)}
+        self.window_part = part[first]
+
+    def window_messages(self) -> Iterator[tuple[int, bytes]]:
+        """The distinct windows of crowded anchors for each partition; these partitions are numbered after those of fragments."""
+        part = self.window_part
+        edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else part
+        for i, j in zip(edges[:-1], edges[1:], strict=True):
+            yield self.parts + int(part[i]), to_bytes(pa.record_batch({name: column[i:j] for name, column in self.windows.items()}))
+
     def messages(self) -> Iterator[tuple[int, bytes]]:
         """The distinct fragments for each partition."""
         part = self.part[self.distinct]
@@ -167,11 +207,21 @@ class _Block:
     def removed(self, answers: list[dict] | None, earlier: Callable) -> np.ndarray:
         """True for every symbol in a window that has an earlier place."""
         change = np.zeros(len(self.symbols) + 1, dtype=np.int64)
+        answers = answers or ()
+        doc, place = self.windows["doc"].copy(), self.windows["place"].copy()
+        for answer in answers:
+            if answer["part"] >= self.parts:
+                found = unpack(answer["answer"])
+                at = found["window"].to_numpy() + np.searchsorted(self.window_part, answer["part"] - self.parts)
+                doc[at], place[at] = found["doc"].to_numpy(), found["place"].to_numpy()
+        start = self.window_start[earlier(doc[self.window_number], place[self.window_number], self.window_doc, self.window_place)]
+        change += np.bincount(start, minlength=len(change))
+        change -= np.bincount(start + self.length, minlength=len(change))
         part = self.part[self.distinct]
         first = {p: int(np.searchsorted(part, p)) for p in np.unique(part).tolist()}
-        runs = [(first[a["part"]], unpack(a["answer"])) for a in answers or ()]
+        runs = [(first[a["part"]], unpack(a["answer"])) for a in answers if a["part"] < self.parts]
         if not runs:
-            return change[:-1] > 0
+            return np.cumsum(change[:-1]) > 0
         fragment = np.concatenate([r["fragment"].to_numpy() + at for at, r in runs])
         offset, count, doc, place = (np.concatenate([r[name].to_numpy() for _, r in runs]) for name in ("offset", "count", "doc", "place"))
         order = np.argsort(fragment, kind="stable")
@@ -186,12 +236,39 @@ class _Block:
         return np.cumsum(change[:-1]) > 0
 
 
-def _known(messages: pa.Table) -> pa.Table:
-    """Which of its anchors each block shares with another one."""
+def _by_digest(one: np.ndarray, two: np.ndarray, doc: np.ndarray, place: np.ndarray, part: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal windows together, earliest first, and where in it another window begins."""
+    order = np.lexsort((place, doc, two, one, np.broadcast_to(part, len(one))))
+    one, two = one[order], two[order]
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    return order, opens
+
+
+def _first_places(messages: pa.Table) -> pa.Table:
+    """The first places of the windows in one partition, for each block that sent some; its own places are left out."""
+    sent = [unpack(m.as_py()) for m in messages["message"]]
+    one, two, doc, place = (np.concatenate([b[name].to_numpy() for b in sent]) for name in ("one", "two", "doc", "place"))
+    order, opens = _by_digest(one, two, doc, place)
+    first = np.empty(len(order), dtype=np.int64)
+    first[order] = order[opens][np.cumsum(opens) - 1]
+    answers, done = [], 0
+    for batch in sent:
+        mine = first[done:done + batch.num_rows]
+        at = np.flatnonzero(mine != np.arange(done, done + len(mine)))
+        done += len(mine)
+        answers.append(to_bytes(pa.record_batch({"window": at, "doc": doc[mine[at]], "place": place[mine[at]]})))
+    return pa.table({"block": messages["block"], "part": messages["part"], "answer": pa.array(answers, pa.binary())})
+
+
+def _known(messages: pa.Table, crowd: int) -> pa.Table:
+    """Which of its anchors each block shares with another one, and which have more than `crowd` fragments in all blocks."""
     keys = [np.frombuffer(k.as_py(), dtype=np.uint32) for k in messages["keys"]]
     _, number, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = np.split(times[number] > 1, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"block": messages["block"], "part": messages["part"], "known": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())})
+    sizes = np.bincount(number, np.concatenate([np.frombuffer(s.as_py(), dtype=np.uint32) for s in messages["sizes"]]))
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    bits = lambda marks: pa.array([np.packbits(m).tobytes() for m in np.split(marks[number], ends)], pa.binary())
+    return pa.table({"block": messages["block"], "part": messages["part"], "known": bits(times > 1), "crowded": bits(sizes > crowd)})
 
 
 def _resolve(messages: pa.Table, windows: Windows, width: int) -> pa.Table:
@@ -247,22 +324,23 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
     """
     blocks = pack(docs, text_col)
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
-    parts = max(32, total // PART_BYTES)
+    parts, crowd = max(32, total // PART_BYTES), CROWD
     width = windows.symbols(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].itemsize
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["block"], batch["rows"], strict=True):
                 asked = list(_Block(rows.as_py(), text_col, id_col, windows, parts).questions())
-                yield pa.record_batch({"part": pa.array([p for p, _ in asked], pa.int64()), "block": pa.array([number.as_py()] * len(asked), pa.int64()),
-                                       "keys": pa.array([k.tobytes() for _, k in asked], pa.binary())})
+                yield pa.record_batch({"part": pa.array([p for p, _, _ in asked], pa.int64()), "block": pa.array([number.as_py()] * len(asked), pa.int64()),
+                                       "keys": pa.array([k.tobytes() for _, k, _ in asked], pa.binary()),
+                                       "sizes": pa.array([s.tobytes() for _, _, s in asked], pa.binary())})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows, known in zip(batch["block"], batch["rows"], batch["known"], strict=True):
                 block = _Block(rows.as_py(), text_col, id_col, windows, parts)
                 block.select(known.as_py())
-                sent = list(block.messages())
+                sent = [*block.messages(), *block.window_messages()]
                 yield pa.record_batch({"part": pa.array([p for p, _ in sent], pa.int64()), "block": pa.array([number.as_py()] * len(sent), pa.int64()),
                                        "message": pa.array([m for _, m in sent], pa.binary())})
 
@@ -273,11 +351,14 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
                 block.select(known.as_py())
                 yield finish(block.rows, block.data, block.offsets, block.removed(answers.as_py(), windows.earlier))
 
-    known = (blocks.mapInArrow(ask, "part bigint, block bigint, keys binary").groupBy("part")
-             .applyInArrow(_known, "block bigint, part bigint, known binary")
-             .groupBy("block").agg(F.collect_list(F.struct("part", "known")).alias("known")).checkpoint())
+    def resolve(messages: pa.Table) -> pa.Table:
+        return _resolve(messages, windows, width) if messages["part"][0].as_py() < parts else _first_places(messages)
+
+    known = (blocks.mapInArrow(ask, "part bigint, block bigint, keys binary, sizes binary").groupBy("part")
+             .applyInArrow(lambda t: _known(t, crowd), "block bigint, part bigint, known binary, crowded binary")
+             .groupBy("block").agg(F.collect_list(F.struct("part", "known", "crowded")).alias("known")).checkpoint())
     asked = blocks.join(known, "block", "left")
     answers = (asked.select("block", "rows", "known").mapInArrow(send, "part bigint, block bigint, message binary").groupBy("part")
-               .applyInArrow(lambda t: _resolve(t, windows, width), "block bigint, part bigint, answer binary")
+               .applyInArrow(resolve, "block bigint, part bigint, answer binary")
                .groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")))
     return asked.join(answers, "block", "left").select("rows", "known", "answers").mapInArrow(end, schema)

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import automata, components, decontaminate, jaccard, licenses, pieces, quality, suffixes
+from ledgerlake.llm import automata, components, decontaminate, jaccard, licenses, pieces, quality, repeats, suffixes
 
 SCHEMA = "doc_id bigint, text string, lang string, rows string, hits string"
 VOCABULARY = [a + b + c for a in ("ka", "to", "mi", "é") for b in ("ra", "lu", "n") for c in ("", "s", "ti", "🙂")]
@@ -78,7 +78,9 @@ def test_components(spark):
     assert roots == {**dict.fromkeys(range(1, 31), 1), 50: 50, 100: 50}
 
 
-def test_shared_bytes(docs):
+@pytest.mark.parametrize("crowd", [1, 5, 1000])
+def test_shared_bytes(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # with small crowds, single windows decide
     last, first = 10**9, {}
     rows = [(last if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     for i, b in rows:
@@ -98,7 +100,9 @@ def test_shared_bytes(docs):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_repeated_words(docs):
+@pytest.mark.parametrize("crowd", [1, 5, 1000])
+def test_repeated_words(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     last, first = 10**9, {}
     rows = [(last if r.doc_id is None else r.doc_id, _words(r.text)) for r in docs.collect()]
     for i, w in rows:
@@ -116,6 +120,25 @@ def test_repeated_words(docs):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_common_passage_spreads(spark, monkeypatch):
+    # Every text has the same passage between words of its own, so windows over its edges differ from text to text.
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(k, " ".join([*(f"a{k}x{i}" for i in range(25)), passage, *(f"b{k}x{i}" for i in range(25))])) for k in range(400)]
+    most = spark.sparkContext.accumulator(0)
+    resolve = repeats._resolve
+
+    def watched(messages, windows, width):
+        anchors = [a for m in messages["message"] for a in repeats.unpack(m.as_py())["anchor"].to_pylist()]
+        most.add(sum(1 for a in set(anchors) if anchors.count(a) > 50))
+        return resolve(messages, windows, width)
+
+    monkeypatch.setattr(repeats, "CROWD", 50, raising=False)
+    monkeypatch.setattr(repeats, "_resolve", watched)
+    out = automata.remove_repeated_words(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {k: 60 if k else 0 for k in range(400)}
+    assert most.value == 0
+
+
 def test_suffix_automaton():
     rng = random.Random(2)
     for _ in range(200):
