@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold article text.
-ASIDE = frozenset("head script style template noscript nav header footer aside form button select textarea iframe object svg canvas "
-                  "dialog menu audio video map".split())
-#: Words in a class, id or role that mark what surrounds an article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|"
-                   r"newsletter|subscribe|sidebar|nav|navigation|navbar|menu|breadcrumbs?|header|footer|masthead|comments?|disqus|replies|"
-                   r"related|share|sharing|social|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Elements without readable text.
+UNREAD = frozenset("head script style template noscript button select textarea iframe object svg canvas dialog audio video map".split())
+#: Elements that surround an article.
+ASIDE = frozenset("nav header footer aside form menu".split())
+_WORD = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|"
+         r"nav|navigation|navbar|menu|breadcrumbs?|header|footer|masthead|comments?|disqus|replies|related|share|sharing|social|widget|"
+         r"complementary|contentinfo)")
+#: Classes, ids and roles that mark what surrounds an article: whole names, alone or with a usual word for a place or a box.
+#: Names like has-sidebar, related-work or share-price mark nothing.
+MARKS = re.compile(rf"(?:^|\s)(?:(?:site|page|main|top|bottom|global|primary|secondary|left|right|post|entry)[_-])?{_WORD}(?:[_-]{_WORD})*"
+                   r"(?:[_-](?:container|wrapper|box|bar|links?|list|area|slot|unit))?(?=\s|$)", re.I)
+REPLIES = re.compile(r"comment|disqus|replies", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A new element of the first kind ends an open one of the second kind.
 CLOSES = {**dict.fromkeys("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                           "p pre section table ul".split(), {"p"}),
@@ -29,10 +35,10 @@ _SCOPE = frozenset("html body div article section main table ul ol dl td th bloc
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "aside", "chars", "tags", "link_chars", "link_tags")
+    __slots__ = ("tag", "parts", "parent", "aside", "unread", "replies", "chars", "tags", "link_chars", "link_tags")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool = False, unread: bool = False, replies: bool = False):
+        self.tag, self.parent, self.aside, self.unread, self.replies = tag, parent, aside or unread, unread, replies
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
@@ -42,7 +48,7 @@ class Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
+        self.root = self.at = Node("html", None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -56,8 +62,9 @@ class Tree(HTMLParser):
                 elif node.tag in _SCOPE:
                     break
                 node = node.parent
-        aside = tag in ASIDE or any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
-        node = Node(tag, self.at, aside or any(k == "hidden" for k, _ in attrs))
+        # The id of a heading is often made from its text.
+        marks = [] if tag in HEADINGS else [m[0] for k, v in attrs if k in ("class", "id", "role") and v and (m := MARKS.search(v))]
+        node = Node(tag, self.at, tag in ASIDE or bool(marks), tag in UNREAD or any(k == "hidden" for k, _ in attrs), any(map(REPLIES.search, marks)))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -79,6 +86,37 @@ class Tree(HTMLParser):
         self.at.parts.append(data)
 
 
+def _free_article(root: Node) -> None:
+    """Take back the marks of elements around the article.
+
+    Where all article elements lie in marked ones, this means what is around the longest; on pages without article
+    elements, what holds most of the unlinked text. There, navigation, footers and replies stay marked.
+    """
+    nodes, stack = [], [(root, False, False)]
+    while stack:
+        node, linked, inside = stack.pop()
+        inside = inside or node.aside
+        nodes.append((node, inside))
+        linked = linked or node.tag == "a"
+        if not linked:
+            node.chars = sum(len(p.strip()) for p in node.parts if type(p) is str)
+        stack += [(p, linked, inside) for p in node.parts if type(p) is Node and not p.unread]
+    if any(inside for _, inside in nodes):
+        for node, _ in reversed(nodes):
+            if node.parent is not None:
+                node.parent.chars += node.chars
+        articles = [(node, inside) for node, inside in nodes if node.tag in ("article", "main") and node.chars]
+        if articles and all(inside for _, inside in articles):
+            node = max((n for n, _ in articles), key=lambda n: n.chars)
+            while node is not None:
+                node.aside, node = False, node.parent
+        for node, _ in nodes if not articles else ():
+            if 2 * node.chars > root.chars and not node.replies and node.tag not in ("nav", "footer"):
+                node.aside = False
+    for node, _ in nodes:
+        node.chars = 0
+
+
 def _walk(root: Node) -> Iterator[Node]:
     """Elements that may hold article text, parents first."""
     stack = [root]
@@ -101,13 +139,14 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line. Without one, an empty text.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out by element
-    name and by class, id or role. Of the rest, the element whose children have the greatest sum of text
+    name and by class, id or role, unless they hold the article or most of the page's unlinked text. Of the rest, the element whose children have the greatest sum of text
     densities holds the article. It grows to an enclosing article or main element, or else up to where the
     density falls below the least density on the way from the body to that element.
     """
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    _free_article(tree.root)
     nodes = list(_walk(tree.root))
     for node in reversed(nodes):
         node.chars += sum(len(p.strip()) for p in node.parts if type(p) is str)

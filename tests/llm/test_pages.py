@@ -18,6 +18,12 @@ from ledgerlake.llm import archives, extract, urls
     ("<body><ul class='menu'><li><a href='a'>a</a></ul><div id='text'><p>A long first sentence that is here.</p><script>var p = '</p>';</script><p>Another long sentence follows.</p></div>"
      "<div class='comments'><p>Great read, thank you so much for this!</p></div>", "A long first sentence that is here.\n\nAnother long sentence follows."),
     ("<article><p>Cut off in an entity &am", "Cut off in an entity &am"),
+    ("<div class='layout has-sidebar'><article><p>In a wrapper.</article><div class='sidebar'>Aside</div></div>", "In a wrapper."),
+    ("<div class='sidebar'><article><p>In a marked wrapper.</article></div><div class='site-footer'>End of the page</div>", "In a marked wrapper."),
+    ("<form id='page'><div><p>A form around the whole page.</p></div></form><footer>End</footer>", "A form around the whole page."),
+    ("<article><p>One.</p><h2 id='related-work'>Related work</h2><p>Two.</p><section id='share-price'><h2 id='notice'>Notice</h2><p>Three.</p></section></article>",
+     "One.\n\nRelated work\n\nTwo.\n\nNotice\n\nThree."),
+    ("<article><p>Short.</p></article><div id='comments'><article class='comment'><p>A reply that is much longer than the page it is about.</article></div>", "Short."),
 ])
 def test_main_text(html, text):
     assert extract.main_text(html) == text
