@@ -26,6 +26,8 @@ MARKS = re.compile(rf"(?:^|\s)(?:(?:site|page|main|top|bottom|global|primary|sec
                    r"(?:[_-](?:container|wrapper|box|bar|links?|list|area|slot|unit))?(?=\s|$)", re.I)
 REPLIES = re.compile(r"comment|disqus|replies", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are text of their own where they hold no link.
+PROSE = INLINE | {"p", "blockquote", "pre"}
 #: A new element of the first kind ends an open one of the second kind.
 CLOSES = {**dict.fromkeys("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                           "p pre section table ul".split(), {"p"}),
@@ -135,13 +137,28 @@ def _density(node: Node, share: float) -> float:
     return node.chars / max(1, node.tags) * math.log(node.chars / max(1, node.link_chars) * max(1, node.tags) / max(1, node.link_tags) + 1) / base
 
 
+def _leave_out(path: list[Node], density: dict[int, float], least: float) -> None:
+    """Mark what isn't part of the article: beside the path from its element up, what is less dense than `least`; in the element, link lists before and after its text."""
+    for inner, node in zip(path, path[1:], strict=False):
+        for part in node.parts:
+            if type(part) is Node and part is not inner and not part.aside and density[id(part)] < least:
+                part.aside = part.link_tags > 1 if part.tag in HEADINGS else part.link_tags > 0 or part.tag not in PROSE
+    parts = [p for p in path[0].parts if type(p) is Node and p.tag not in INLINE and not p.aside and p.chars]
+    lists = [p.link_tags > 1 and 2 * p.link_chars > p.chars for p in parts]
+    if False in lists:
+        first, last = lists.index(False), len(lists) - lists[::-1].index(False)
+        for part in parts[:first] + parts[last:]:
+            part.aside = True
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line. Without one, an empty text.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out by element
     name and by class, id or role, unless they hold the article or most of the page's unlinked text. Of the rest, the element whose children have the greatest sum of text
-    densities holds the article. It grows to an enclosing article or main element, or else up to where the
-    density falls below the least density on the way from the body to that element.
+    densities holds the article. An article element around it is taken whole. Otherwise, at every level from there up
+    to a main element or the body, only what is at least as dense as the least dense element on that way is added,
+    besides headings and plain paragraphs.
     """
     tree = Tree()
     tree.feed(html or "")
@@ -165,20 +182,12 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    named = [n for n in path if n.tag in ("article", "main")]
-    if named:
-        chosen = [next((n for n in named if n.tag == "article"), named[-1])]
-    else:
-        least = min(density[id(n)] for n in path)
-        chosen = [n for n in nodes if n.parent is root and (n in path or density[id(n)] >= least)] if best is not root else [root]
+    chosen = next((n for n in path if n.tag == "article"), None)
+    if chosen is None:
+        chosen = next((n for n in reversed(path) if n.tag == "main"), root)
+        _leave_out(path[:path.index(chosen) + 1], density, min(density[id(n)] for n in path))
     blocks: list[list[str]] = [[]]
-    if chosen == [root] or root in chosen:
-        _blocks(root, blocks)
-    else:
-        for node in chosen:
-            blocks.append([])
-            _blocks(node, blocks)
-            blocks.append([])
+    _blocks(chosen, blocks)
     return "\n\n".join(t for t in (" ".join("".join(b).split()) for b in blocks) if t)
 
 

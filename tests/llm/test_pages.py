@@ -29,6 +29,27 @@ def test_main_text(html, text):
     assert extract.main_text(html) == text
 
 
+LINKS = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(12))
+SENTENCES = [f"Sentence {i} of a text that is long enough to look like an article, with a comma and an end." for i in range(6)]
+
+
+@pytest.mark.parametrize("page", [
+    "<div><div><ul>{links}</ul></div><div><h1>Title</h1>{text}</div><div><ul>{links}</ul></div></div>",
+    "<div><ul>{links}</ul><h1>Title</h1>{text}<ul>{links}</ul></div>",
+    "<div><div><div><ul>{links}</ul></div><h1>Title</h1><div><div>{text}</div><div><ul>{links}</ul></div></div></div></div>",
+    "<main><div><ul>{links}</ul></div><h1><a href='/'>Title</a></h1><div>{text}</div></main>",
+])
+def test_pages_of_unnamed_elements(page):
+    text = "".join(f"<p>{s}</p>" for s in SENTENCES)
+    assert extract.main_text(f"<body>{page.format(links=LINKS, text=text)}</body>").split("\n\n") == ["Title", *SENTENCES]
+
+
+def test_links_inside_text_stay():
+    text = f"<p>{SENTENCES[0]}</p><ul>{LINKS}</ul><p>{SENTENCES[1]}</p><p>Short.</p>"
+    assert extract.main_text(f"<div><div>{text}</div><p>The end.</p></div>").split("\n\n") == [
+        SENTENCES[0], *(f"Topic {i}" for i in range(12)), SENTENCES[1], "Short.", "The end."]
+
+
 def test_extract_keeps_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "c")], "page_id int, html string, chars string")
     assert extract.extract_text(pages).collect()[0].asDict() == {"page_id": 1, "chars": "c", "text": "x"}
