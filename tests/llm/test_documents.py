@@ -187,6 +187,21 @@ def test_license_texts(spark):
     assert [r.notices for r in out] == [[], [], ["MIT"], [], []]
 
 
+def test_common_licenses(spark):
+    known = licenses.known_licenses(spark)
+    whole = {r.license_id: r.text for r in known.where("length(text) > 5000").orderBy(F.length("text")).collect()}
+    ids = ["GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    lines = {"Licensed under the GPL-2.0 license": "GPL-2.0-only", "This library is released under the LGPLv2.1+.": "LGPL-2.1-or-later",
+             "Distributed under the terms of the GNU General Public License v3.0 or any later version.": "GPL-3.0-or-later",
+             "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "# Licensed under the MIT license. See LICENSE for details.": "MIT",
+             "Available under the Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+             "License: BSD-3-Clause": "BSD-3-Clause", "Licensed under the GPL": None, "The license of the driver was lost.": None}
+    rows = list(enumerate([*(whole[i] for i in ids), *lines]))
+    out = licenses.scan(spark.createDataFrame(rows, "doc_id int, text string"), known).orderBy("doc_id").collect()
+    assert [r.license_id for r in out[:len(ids)]] == ids
+    assert [r.notices for r in out[len(ids):]] == [[i] if i else [] for i in lines.values()]
+
+
 def test_quality(spark, docs):
     rng = random.Random(3)
     common = quality.COMMON_WORDS["en"].split()
