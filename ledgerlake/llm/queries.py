@@ -72,8 +72,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for the URL of every page: page_id, host, path, rule and verdict."""
-    return urls.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """A verdict for the URL of every page: page_id, host, path, rule and verdict.
+
+    Sections of a host without a rule are judged by the labels of the documents that their pages show.
+    """
+    documents, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    pages = urls.with_labels(_table(spark, data_dir, "pages").select("page_id", "url", "html"), documents, labels)
+    # Judging reads its input twice; pages should be parsed once.
+    return urls.judge(pages.checkpoint(), URL_RULES, bad_col="bad").drop("url")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import extract
+
 #: Path segments below this depth are one wildcard.
 DEPTH = 4
 #: A position with more distinct segments than this, below the same host and parents, holds values and not names.
@@ -81,16 +83,36 @@ def path_templates(urls: DataFrame, bad: Column, prior: float = 0.5, weight: flo
     return tree.select("host", "leaf", "template").join(judged, ["host", "template"]), leaf
 
 
-def judge(urls: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str = "url", limit: float = 0.9) -> DataFrame:
+def with_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace the HTML of pages by `bad`, from the labels of documents that have the text of the page's article.
+
+    A document is bad if it is toxic or of low quality; of several with the same text, one such is enough. The
+    article's heading need not be part of the document. Pages without a labelled document get NULL.
+    """
+    def key(text: Column) -> Column:
+        plain = F.trim(F.regexp_replace(text, r"[\s\x1C-\x1F\x85\p{Z}]+", " "))
+        return F.when(plain != "", F.sha2(plain, 256))
+
+    judged = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    known = documents.select("doc_id", key(F.col("text")).alias("key")).join(judged, "doc_id").where("key is not null").groupBy("key").agg(F.max("bad").alias("bad"))
+    found = extract.extract_text(pages.drop("bad"), html_col, "_text")
+    found = found.withColumns({"_whole": key(F.col("_text")), "_body": key(F.get(F.split("_text", "\n\n", 2), F.lit(1)))}).drop("_text")
+    for name in ("_whole", "_body"):
+        found = found.join(known.select(F.col("key").alias(name), F.col("bad").alias(f"{name}_bad")), name, "left")
+    return found.withColumn("bad", F.coalesce("_whole_bad", "_body_bad")).drop("_whole", "_body", "_whole_bad", "_body_bad")
+
+
+def judge(urls: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str = "url", limit: float = 0.9, bad_col: str | None = None) -> DataFrame:
     """Add host, path, rule and `verdict`, `allow` or `block`, to every URL.
 
-    The longest fitting rule decides. The URLs that rules decide are also the labels of the path templates: a URL
-    without a rule is blocked if the smoothed share of blocked URLs under its template is over `limit`. A URL
-    without a host is allowed. Repeated rows are judged alike.
+    The longest fitting rule decides. A URL without a rule is blocked if the smoothed share of bad URLs under its path
+    template is over `limit`. Which URLs are bad is told by `bad_col`, which is dropped, and where that is NULL or not
+    given, by the rules. A URL without a host is allowed. Repeated rows are judged alike.
     """
-    kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict", "rule_verdict", "leaf", "learned")]
-    ruled = with_rule(with_parts(urls.select(*kept), url_col), rules)
-    templates, leaf = path_templates(ruled, F.col("rule_verdict") == "block")
+    kept = [c for c in urls.columns if c not in (bad_col, "host", "path", "rule", "verdict", "rule_verdict", "leaf", "learned")]
+    given = F.col(bad_col) if bad_col else F.lit(None).cast("boolean")
+    ruled = with_rule(with_parts(urls.select(*kept, given.alias("_bad")), url_col), rules)
+    templates, leaf = path_templates(ruled, F.coalesce("_bad", F.col("rule_verdict") == "block"))
     rejected = templates.where(F.col("purity") > limit).select("host", "leaf", F.lit("block").alias("learned"))
     return (ruled.withColumn("leaf", leaf).join(rejected, ["host", "leaf"], "left")
             .withColumn("verdict", F.coalesce("rule_verdict", "learned", F.lit("allow")))

@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, extract, urls
+from ledgerlake.llm import archives, extract, queries, urls
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -96,3 +96,15 @@ def test_learned_templates(spark):
     found = [(f"http://{h}.org/{s}/{i}",) for h in ("spam", "fine") for s in "abc" for i in range(40)]
     out = urls.judge(spark.createDataFrame(found, "url string"), rules).where("rule is null").groupBy("host").agg(F.collect_set("verdict").alias("v")).collect()
     assert {r.host: r.v for r in out} == {"spam.org": ["block"], "fine.org": ["allow"]}
+
+
+def test_labels_of_documents_judge_sections(spark, scratch):
+    # Made-up documents: those of one section are labelled toxic or of low quality, those of the other are good.
+    docs = [(i, f"First line {i}.\nSecond  line of {i}.") for i in range(80)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i >= 20), int(20 <= i < 40)) for i in range(80) if i % 40 < 38], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    pages = [(i, f"http://plain.example/{'bad' if i < 40 else 'good'}/{i}", f"<nav>Menu</nav><article><h1>Title</h1><p>{'</p><p>'.join(t.splitlines())}</p></article>") for i, t in docs]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    out = queries.url_filter(spark, scratch)
+    assert out.columns == ["page_id", "host", "path", "rule", "verdict"]
+    assert {r.page_id: r.verdict for r in out.collect()} == {i: "block" if i < 40 else "allow" for i in range(80)}
