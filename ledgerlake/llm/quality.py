@@ -21,6 +21,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: shares vary by chance in short texts.
 MOST_DISTANCE, ROOM = 0.38, 1.0
 LEAST_WORDS = 50
+#: In texts with more words, windows are compared by their whole hash, as part of it would be the same by chance.
+LONG = 1 << 15
 #: A language has a reference if it has so many documents that pass the basic rules.
 LEAST_DOCUMENTS = 20
 
@@ -40,6 +42,11 @@ def _repeated(words: Column) -> Column:
             F.filter(x["p"], lambda k, j: ((k - F.pmod(k, x["step"])) <= F.get(x["p"], j - 1)) | ((k - F.pmod(k, x["step"]) + x["step"]) > F.get(x["p"], j + 1))),
             lambda k: F.pmod(k, x["step"]).cast("int"))))
 
+    def exact_positions(keys: Column) -> Column:
+        placed = F.sort_array(F.transform(keys, lambda k, i: F.struct(k.alias("k"), i.alias("i"))))
+        return let(placed, lambda p: F.sort_array(F.transform(
+            F.filter(p, lambda x, j: x["k"].eqNullSafe(F.get(p, j - 1)["k"]) | x["k"].eqNullSafe(F.get(p, j + 1)["k"])), lambda x: x["i"])))
+
     def covered(at: Column) -> Column:
         start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
         return F.reduce(at, start, lambda s, i: F.struct((s["n"] + i + 3 - F.greatest(s["end"], i)).alias("n"), (i + 3).alias("end")), lambda s: s["n"])
@@ -49,7 +56,8 @@ def _repeated(words: Column) -> Column:
         return F.zip_with(two, F.slice(words, 3, n), lambda a, b: F.xxhash64(a, b))
 
     windows = hashed(F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(windows, lambda k: F.when(F.size(F.array_distinct(k)) == F.size(k), 0).otherwise(covered(positions(k))))
+    return let(windows, lambda k: F.when(F.size(F.array_distinct(k)) == F.size(k), 0)
+               .when(F.size(k) > LONG, covered(exact_positions(k))).otherwise(covered(positions(k))))
 
 
 def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -215,6 +215,11 @@ def test_quality(spark, docs):
     assert out[41].n_repeat_words == 180 and out[43].n_words == 0
 
 
+def test_repeats_in_a_very_long_text(spark):
+    words = F.expr("concat(transform(sequence(1, 4000000), x -> cast(x as string)), array('1', '2', '3'))")
+    assert spark.range(1).select(quality._repeated(words).alias("n")).first().n == 6
+
+
 def test_pieces(spark, docs):
     import sentencepiece
 
