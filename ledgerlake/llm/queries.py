@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
+from ledgerlake.llm import archives, audit, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
 
 #: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -117,3 +117,22 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, n_words, n_removed and kept_sha256.
     """
     return automata.remove_repeated_words(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, by language.
+
+    A: under 100 words. B: under 80 % distinct words. C: over 10 % capitals A-Z. D: any of #$%&*|. E: the text of an
+    earlier document. One row per part (language, empty if NULL), filter_order and step.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = quality.let(F.array_remove(F.split(text, quality.SPACE), ""), lambda w: F.struct(F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct")))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    flagged = (_table(spark, data_dir, "documents")
+               .select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("text_key"), words.alias("words"),
+                       (100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.char_length(text)).alias("capitals"), text.rlike(r"[#$%&*|]").alias("symbols"))
+               .withColumns({"short": F.col("words.n") < 100, "repetitive": 100 * F.col("words.distinct") < 80 * F.col("words.n")})
+               .join(labels, "doc_id", "left"))
+    filters = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": ""}
+    counted = audit.count_failures(flagged, "part", filters, ["good", "toxic"], key="text_key", doc_id="doc_id", repeats="E")
+    return audit.every_order(counted, "".join(filters), ["good", "toxic"]).drop("filter")
