@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, audit, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, urls
+from ledgerlake.llm import archives, audit, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, toxicity, urls
 
 #: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -136,3 +136,14 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": ""}
     counted = audit.count_failures(flagged, "part", filters, ["good", "toxic"], key="text_key", doc_id="doc_id", repeats="E")
     return audit.every_order(counted, "".join(filters), ["good", "toxic"]).drop("filter")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be labelled toxic: doc_id, held_out, score and predicted (1 from 0.5 on).
+
+    A fifth of the documents, by checksum of the id, is held out: their labels are never learned from.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = toxicity.fit(toxicity.sample(documents, _table(spark, data_dir, "labels").where(~held_out)))
+    return toxicity.score(documents, weights).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
