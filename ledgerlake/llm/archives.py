@@ -27,28 +27,6 @@ END = "\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def to_arc(pages: DataFrame, name_col: str, url_col: str, body_col: str, captured: str = "20240101000000") -> DataFrame:
-    """Pack pages into version 2 ARC archives of a few MB: one row `content` per archive.
-
-    `captured` is the capture time as yyyyMMddHHmmss. A NULL body is empty, a NULL name or URL is `-`.
-    """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in flat.text_blocks(batch, "body"):
-                bodies = data.tobytes()
-                about = b"2 0 -\n" + FIELDS[2] + b"\n"
-                parts = [b"filedesc://pages.arc 0.0.0.0 %s text/plain 200 - - 0 - %d\n%s\n" % (captured.encode(), len(about), about)]
-                for name, url, i, j in zip(rows["name"].to_pylist(), rows["url"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % (j - i)
-                    line = "-" if url is None else url.replace("\r", "%0D").replace("\n", "%0A")
-                    parts += [b"%s 0.0.0.0 %s text/html 200 - - 0 %s %d\n" % (line.encode(), captured.encode(), (name or "-").encode(), len(head) + j - i),
-                              head, bodies[i:j], b"\n"]
-                yield pa.record_batch({"content": pa.array([b"".join(parts)], pa.binary())})
-
-    return pages.select(F.col(name_col).cast("string").alias("name"), F.col(url_col).alias("url"),
-                        F.col(body_col).alias("body")).mapInArrow(pack, "content binary")
-
-
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and the block of every record of an ARC archive, after its version block."""
     at, names = 0, [f.decode() for f in FIELDS[1].split(b" ")]

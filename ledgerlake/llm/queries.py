@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import archives, audit, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, toxicity, urls
+from ledgerlake.llm import audit, automata, decontaminate, extract, jaccard, licenses, pieces, quality, suffixes, toxicity, urls
 
 #: Domains and paths that are allowed or blocked by hand: (verdict, domain, path prefix).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -47,21 +46,6 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
-def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages carried from legacy archives into WARC files and read back from those.
-
-    One row per page: page_id, payload_bytes, payload_digest, record_type and refers_to, the page whose equal
-    payload a revisit stands for. The files stay in a new folder under the checkpoint folder.
-    """
-    legacy = archives.to_arc(_table(spark, data_dir, "pages"), "page_id", "url", "html")
-    records = archives.mark_revisits(archives.convert(legacy), "try_cast(name as bigint)")
-    folder = f"{spark.sparkContext.getCheckpointDir()}/warc-{uuid.uuid4().hex}"
-    archives.write_warc(records, folder)
-    return archives.read_warc(spark, folder).select(
-        F.expr("try_cast(name as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.expr("try_cast(refers_to_name as bigint)").alias("refers_to"))
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that are a known license text as a whole, and license notices that are a line of a document.
 

@@ -56,11 +56,22 @@ def test_extract_keeps_columns(spark):
     assert extract.extract_text(pages.withColumn("text", F.lit("old"))).first().text == "x"
 
 
+def _arc(rows):
+    """A version 2 archive of made-up pages (name, url, body), as bytes."""
+    about = b"2 0 -\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
+    parts = [b"filedesc://pages.arc 0.0.0.0 20240101000000 text/plain 200 - - 0 - %d\n%s\n" % (len(about), about)]
+    for name, url, body in rows:
+        payload = (body or "").encode()
+        block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n%s" % (len(payload), payload)
+        parts.append(b"%s 0.0.0.0 20240101000000 text/html 200 - - 0 %d %d\n%s\n" % (url.replace("\n", "%0A").encode(), name, len(block), block))
+    return b"".join(parts)
+
+
 def test_archive_round_trip(spark):
     bodies = ["<p>é</p>", "WARC/1.1\r\n\r\n", None, "", "<p>é</p>", "<p>é</p>", "x" * 100_000]
     rows = [(i, f"http://a.example/{i} b\n", b) for i, b in enumerate(bodies)]
-    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
-    records = archives.mark_revisits(archives.convert(archives.to_arc(pages, "page_id", "url", "html")), "cast(name as bigint)")
+    legacy = spark.createDataFrame([(_arc(rows[k::3]),) for k in range(3)], "content binary").repartition(3)
+    records = archives.mark_revisits(archives.convert(legacy), "cast(name as bigint)")
     folder = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
     archives.write_warc(records, folder, records_per_file=2)
     out = {int(r.name): r for r in archives.read_warc(spark, folder).collect()}
