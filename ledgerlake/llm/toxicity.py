@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import flat
 
-WINDOW, STEP = 24, 12
+WINDOW, STEP = 24, 16
 WORD_ROWS, PIECE_ROWS = 1 << 14, 1 << 14
 WIDTH, STATE = 12, 12
 #: The sample to learn from: so many texts of each label, none longer than this.
@@ -63,7 +63,7 @@ class Words:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class Network:
@@ -96,56 +96,67 @@ class Network:
         pieces = np.add.reduceat(self.w["piece"][words.piece], words.piece_starts, axis=0)
         return np.hstack([self.w["word"][words.word], pieces / np.sqrt(words.sizes, dtype=np.float32)[:, None]])
 
-    def forward(self, inputs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Logit of each window, and what `backward` needs. `inputs` are the projected vectors of distinct words."""
-        n, s = len(windows), STATE
-        real = (windows >= 0).T
-        x = inputs[windows.T].reshape(WINDOW, n, 2, 3 * s).transpose(0, 2, 1, 3).copy()
-        x[:, 1] = x[::-1, 1]  # the second pass reads from the end
-        mask = np.stack([real, real[::-1]], axis=1)[..., None].astype(np.float32)
-        h, steps = np.zeros((2, n, s), dtype=np.float32), []
-        states = np.empty((WINDOW, 2, n, s), dtype=np.float32)
-        for t in range(WINDOW):
-            g = h @ self.w["state"]
-            gates = _sigmoid(x[t, ..., :2 * s] + g[..., :2 * s])
-            keep, reset = gates[..., :s], gates[..., s:]
-            new = np.tanh(x[t, ..., 2 * s:] + reset * g[..., 2 * s:])
-            steps.append((h, keep, reset, new, g[..., 2 * s:]))
-            h = h + mask[t] * (1 - keep) * (new - h)
-            states[t] = h
-        both = np.concatenate([states[:, 0], states[::-1, 1]], axis=-1)
-        energy = np.where(real, both @ self.w["attention"], -1e9)
-        share = np.exp(energy - energy.max(axis=0))
-        share /= share.sum(axis=0)
-        pooled = np.einsum("tn,tnd->nd", share, both)
-        return pooled @ self.w["output"] + self.w["bias"][0], (mask, steps, both, share, pooled)
+    def inputs(self, vectors: np.ndarray) -> np.ndarray:
+        """What both passes read of each distinct word, one column per word."""
+        return self.w["input"].T @ vectors.T + self.w["input_bias"][:, None]
 
-    def backward(self, error: np.ndarray, saved: tuple) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients of the upper weights and of the projected inputs, by position in the window."""
-        mask, steps, both, share, pooled = saved
-        s = STATE
-        d_pooled = error[:, None] * self.w["output"]
-        d_share = np.einsum("tnd,nd->tn", both, d_pooled)
-        d_energy = share * (d_share - (share * d_share).sum(axis=0))
-        d_both = share[..., None] * d_pooled + d_energy[..., None] * self.w["attention"]
-        grads = {"output": pooled.T @ error, "bias": error.sum(keepdims=True), "attention": np.einsum("tn,tnd->d", d_energy, both),
-                 "state": np.zeros_like(self.w["state"])}
-        d_states = np.stack([d_both[..., :s], d_both[::-1, :, s:]], axis=1)
-        d_x = np.empty((*d_states.shape[:3], 3 * s), dtype=np.float32)
-        d_h = np.zeros_like(d_states[0])
+    def _read(self, x: np.ndarray, real: np.ndarray, state: np.ndarray, steps: list | None) -> np.ndarray:
+        """The states after each word of one recurrent pass, in the order of reading. `steps` collects what `_unread` needs."""
+        s, h = STATE, np.zeros((STATE, real.shape[1]), dtype=x.dtype)
+        states = np.empty((WINDOW, *h.shape), dtype=x.dtype)
+        for t in range(WINDOW):
+            g = state.T @ h
+            gates = _sigmoid(x[:2 * s, t] + g[:2 * s])
+            keep, reset = gates[:s], gates[s:]
+            new = np.tanh(x[2 * s:, t] + reset * g[2 * s:])
+            if steps is not None:
+                steps.append((h, keep, reset, new, g[2 * s:]))
+            h = states[t] = h + real[t] * (1 - keep) * (new - h)
+        return states
+
+    def _unread(self, d_states: np.ndarray, real: np.ndarray, state: np.ndarray, steps: list) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the inputs and of the state weights of one pass."""
+        d_x, d_state, d_h = np.empty((WINDOW, 3 * STATE, real.shape[1]), dtype=d_states.dtype), np.zeros_like(state), 0
         for t in range(WINDOW - 1, -1, -1):
             h, keep, reset, new, g_new = steps[t]
             d_h = d_h + d_states[t]
-            d_out = mask[t] * d_h
+            d_out = real[t] * d_h
             d_new = d_out * (1 - keep) * (1 - new * new)
             d_keep = d_out * (h - new) * keep * (1 - keep)
             d_reset = d_new * g_new * reset * (1 - reset)
-            d_x[t] = np.concatenate([d_keep, d_reset, d_new], axis=-1)
-            d_g = np.concatenate([d_keep, d_reset, d_new * reset], axis=-1)
-            grads["state"] += h.transpose(0, 2, 1) @ d_g
-            d_h = d_h - d_out * (1 - keep) + d_g @ self.w["state"].transpose(0, 2, 1)
-        d_x[:, 1] = d_x[::-1, 1]
-        return grads, d_x.transpose(0, 2, 1, 3).reshape(WINDOW, -1, 6 * s)
+            d_x[t] = np.concatenate([d_keep, d_reset, d_new])
+            d_g = np.concatenate([d_keep, d_reset, d_new * reset])
+            d_state += h @ d_g.T
+            d_h = d_h - d_out * (1 - keep) + state @ d_g
+        return d_x, d_state
+
+    def forward(self, inputs: np.ndarray, windows: np.ndarray, learning: bool = False) -> tuple[np.ndarray, tuple]:
+        """Logit of each window, and what `backward` needs. `inputs` has a column for each distinct word."""
+        real = (windows >= 0).T
+        mask = real.astype(inputs.dtype)
+        x = np.take(inputs, windows.T, axis=1)
+        steps = ([], []) if learning else (None, None)
+        ahead = self._read(x[:3 * STATE], mask, self.w["state"][0], steps[0])
+        back = self._read(x[3 * STATE:, ::-1], mask[::-1], self.w["state"][1], steps[1])
+        both = np.concatenate([ahead, back[::-1]], axis=1)
+        energy = np.where(real, self.w["attention"] @ both, -1e9)
+        share = np.exp(energy - energy.max(axis=0))
+        share /= share.sum(axis=0)
+        pooled = np.einsum("tn,tdn->dn", share, both)
+        return self.w["output"] @ pooled + self.w["bias"][0], (mask, steps, both, share, pooled)
+
+    def backward(self, error: np.ndarray, saved: tuple) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of the upper weights, and of the inputs by place in the window."""
+        mask, steps, both, share, pooled = saved
+        d_pooled = self.w["output"][:, None] * error
+        d_share = np.einsum("tdn,dn->tn", both, d_pooled)
+        d_energy = share * (d_share - (share * d_share).sum(axis=0))
+        d_both = share[:, None] * d_pooled + d_energy[:, None] * self.w["attention"][:, None]
+        ahead, d_ahead = self._unread(d_both[:, :STATE], mask, self.w["state"][0], steps[0])
+        back, d_back = self._unread(d_both[::-1, STATE:], mask[::-1], self.w["state"][1], steps[1])
+        grads = {"output": pooled @ error, "bias": error.sum(keepdims=True), "attention": np.einsum("tn,tdn->d", d_energy, both),
+                 "state": np.stack([d_ahead, d_back])}
+        return grads, np.concatenate([ahead, back[::-1]], axis=1).transpose(0, 2, 1)
 
     def gradients(self, words: Words, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss over some windows."""
@@ -157,7 +168,7 @@ class Network:
         few.piece = words.piece[np.repeat(words.piece_starts[known], few.sizes) + flat.ranges(few.sizes)]
         few.piece_starts = np.cumsum(few.sizes) - few.sizes
         vectors = self.vectors(few)
-        logits, saved = self.forward(vectors @ self.w["input"] + self.w["input_bias"], windows_at)
+        logits, saved = self.forward(self.inputs(vectors), windows_at, learning=True)
         grads, d_x = self.backward(((_sigmoid(logits) - labels) / len(labels)).astype(np.float32), saved)
         at = windows_at.T.ravel()
         d_inputs = _sum_rows(d_x.reshape(len(at), -1)[at >= 0], at[at >= 0], len(known))
@@ -172,7 +183,7 @@ class Network:
             self.w[k] -= rate * g / np.sqrt(self._squares[k])
 
     def logits(self, words: Words, windows: np.ndarray) -> np.ndarray:
-        inputs = self.vectors(words) @ self.w["input"] + self.w["input_bias"]
+        inputs = self.inputs(self.vectors(words))
         return np.concatenate([np.zeros(0, dtype=np.float32), *(self.forward(inputs, windows[k:k + CHUNK])[0] for k in range(0, len(windows), CHUNK))])
 
 

@@ -51,8 +51,8 @@ def test_windows_overlap_and_reach_the_end():
     words = toxicity.Words(*flat.flat_bytes(pa.array([" ".join(f"w{i}" for i in range(61)), None, "", "x"])))
     windows, text = words.windows(toxicity.STEP)
     seen = [[int(i) for i in w if i >= 0] for w in windows]
-    assert text.tolist() == [0, 0, 0, 0, 0, 3]
-    assert seen[:5] == [words.ids[k:k + 24].tolist() if k < 48 else words.ids[k:61].tolist() for k in range(0, 60, 12)]
+    assert text.tolist() == [0, 0, 0, 0, 3]
+    assert seen[:4] == [words.ids[k:min(k + 24, 61)].tolist() for k in range(0, 61, 16)]
 
 
 def test_held_out_accuracy(spark, scratch):
