@@ -19,12 +19,13 @@ CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "mark": r"[^\p{L}\p{
 SPACE = r"[\x20\x09-\x0D]+"
 #: Most that both Jensen-Shannon distances, each from 0 to 1, may add up to. A text of n words gets ROOM / sqrt(n) more, as
 #: shares vary by chance in short texts.
-MOST_DISTANCE, ROOM = 0.38, 1.0
+MOST_DISTANCE, ROOM = 0.33, 1.0
 LEAST_WORDS = 50
 #: In texts with more words, windows are compared by their whole hash, as part of it would be the same by chance.
 LONG = 1 << 15
-#: A language has a reference if it has so many documents that pass the basic rules.
-LEAST_DOCUMENTS = 20
+#: Usual shares of the character classes in the words of prose. Of its common words, the k-th makes up USUAL_FIRST / k.
+USUAL_CHARACTERS = {"upper": 0.02, "digit": 0.005, "mark": 0.03}
+USUAL_FIRST = 0.05
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -60,64 +61,61 @@ def _repeated(words: Column) -> Column:
                .when(F.size(k) > LONG, covered(exact_positions(k))).otherwise(covered(positions(k))))
 
 
-def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Add the basic counts, `base_failed` and the histograms `_chars` and `_words` to every document. A NULL text is empty."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    common = F.create_map(*[F.lit(x) for lang, words in COMMON_WORDS.items() for x in (lang, words)])
+def _counts(text: Column, lang: Column) -> Column:
+    """The basic counts of a text, and how often it has each character class (`chars`) and each common word (`common`)."""
+    listed = F.create_map(*[F.lit(x) for lang, words in COMMON_WORDS.items() for x in (lang, words)])[lang]
 
-    def shares(words: Column) -> Column:
-        listed = F.split(F.coalesce(common[F.col(lang_col)], F.lit("")), " ")
-        return let(listed, lambda c: F.transform(c, lambda x: F.size(words) - F.size(F.array_remove(words, x))))
+    def of_words(words: Column) -> Column:
+        common = let(F.split(listed, " "), lambda c: F.transform(c, lambda x: F.size(words) - F.size(F.array_remove(words, x))))
+        return F.struct(F.size(words).cast("bigint").alias("n_words"), F.char_length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+                        _repeated(words).cast("bigint").alias("n_repeat_words"), common.alias("common"))
 
-    def lines(parts: Column) -> Column:
-        return F.size(parts) - F.size(F.array_distinct(parts))
+    lines = F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
+    return F.struct(let(F.array_remove(F.split(text, SPACE), ""), of_words).alias("words"),
+                    F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+                    let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+                    F.array(*[F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values()]).alias("chars"))
 
-    worded = F.array_remove(F.split(text, SPACE), "")
-    counted = let(worded, lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"), _repeated(w).cast("bigint").alias("n_repeat_words"),
-                                               F.char_length(F.array_join(w, "")).cast("bigint").alias("word_chars"), shares(w).alias("_words")))
-    found = docs.withColumn("_counted", counted).withColumns({
-        "n_words": F.col("_counted.n_words"),
-        "word_chars": F.col("_counted.word_chars"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint"),
-        "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")), lines).cast("bigint"),
-        "n_repeat_words": F.col("_counted.n_repeat_words"), "_words": F.col("_counted._words"),
-        "_chars": F.array(*[F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values()])}).drop("_counted")
-    return found.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
+def _distance(counts: Column, total: Column, usual: list[float]) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, between usual shares and those of some counts, each with the rest as a last share."""
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-def _bins(total: str, counts: str, size: int) -> list[Column]:
-    """Shares of `size` counts and of the rest."""
-    shares = [F.coalesce(F.get(counts, F.lit(i)), F.lit(0)) / F.greatest(F.col(total), F.lit(1)) for i in range(size)]
-    return [*shares, F.greatest(F.lit(0.0), 1 - sum(shares, F.lit(0.0)))]
-
+    def distance(shares: Column) -> Column:
+        rest = F.greatest(F.lit(0.0), 1 - F.reduce(shares, F.lit(0.0), lambda s, x: s + x))
+        both = F.zip_with(F.concat(shares, F.array(rest)), F.array(*[F.lit(float(x)) for x in (*usual, 1 - sum(usual))]), lambda p, q: part(p, q) + part(q, p))
+        return F.sqrt(F.greatest(F.lit(0.0), F.reduce(both, F.lit(0.0), lambda s, x: s + x) / 2))
+    return let(F.transform(counts, lambda n: n / F.greatest(total, F.lit(1))), distance)
 
-N_CHARS, N_WORDS = len(CHARACTER_CLASSES), len(COMMON_WORDS["en"].split())
 
+def _judged(found: Column) -> Column:
+    """All columns that `assess` adds, from the counts of a text."""
+    n_words = found["words"]["n_words"]
+    ranks = range(1, len(COMMON_WORDS["en"].split()) + 1)
+    distances = F.struct(_distance(found["chars"], found["words"]["word_chars"], list(USUAL_CHARACTERS.values())).alias("char"),
+                         _distance(found["words"]["common"], n_words, [USUAL_FIRST / k for k in ranks]).alias("word"),
+                         ((n_words < LEAST_WORDS) | (100 * found["words"]["n_repeat_words"] > 50 * n_words)).alias("base_failed"))
 
-def references(measured: DataFrame, lang_col: str = "lang") -> DataFrame:
-    """The median shares of each language over all documents that pass the basic rules: one row per language."""
-    means = [[F.percentile_approx(x, 0.5, 1000) for x in bins] for bins in (_bins("word_chars", "_chars", N_CHARS), _bins("n_words", "_words", N_WORDS))]
-    return (measured.where(~F.col("base_failed") & F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang"))
-            .agg(F.count("*").alias("_documents"), F.array(*means[0]).alias("_usual_chars"), F.array(*means[1]).alias("_usual_words"))
-            .where(F.col("_documents") >= LEAST_DOCUMENTS).drop("_documents"))
+    def verdict(d: Column) -> Column:
+        near = d["char"] + F.coalesce(d["word"], F.lit(0.0)) <= MOST_DISTANCE + ROOM / F.sqrt(F.greatest(n_words, F.lit(1)))
+        return F.struct(n_words.alias("n_words"), found["words"]["word_chars"].alias("word_chars"), found["n_symbols"].alias("n_symbols"),
+                        found["n_dup_lines"].alias("n_dup_lines"), found["words"]["n_repeat_words"].alias("n_repeat_words"), d["base_failed"].alias("base_failed"),
+                        d["char"].alias("char_distance"), d["word"].alias("word_distance"), (~d["base_failed"] & near).alias("kept"))
+    return let(distances, verdict)
 
 
-def _distance(own: Column, usual: Column) -> Column:
-    """Jensen-Shannon distance of two histograms, from 0 to 1."""
-    def part(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    return F.sqrt(F.greatest(F.lit(0.0), F.reduce(F.zip_with(own, usual, lambda p, q: part(p, q) + part(q, p)), F.lit(0.0), lambda s, x: s + x) / 2))
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance", "kept")
 
 
-def judge(measured: DataFrame, usual: DataFrame, lang_col: str = "lang") -> DataFrame:
-    """Add `char_distance`, `word_distance` and `kept` to measured documents.
+def assess(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Add the basic counts, `base_failed`, `char_distance`, `word_distance` and `kept` to every document.
 
-    A document stays if it passes the basic rules and is near its language's usual shares of character classes and of
-    common words. Where the language is NULL or has no reference, the basic rules decide.
+    A document stays if it passes the basic rules and is near the usual shares of character classes and of its language's
+    common words. Other documents have no say in that. Where the language is NULL or has no word list, `word_distance` is NULL
+    and characters alone are compared. A NULL text is empty. Input columns with the names of added ones are replaced.
     """
-    near = F.col("char_distance") + F.col("word_distance") <= MOST_DISTANCE + ROOM / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
-    judged = measured.join(F.broadcast(usual), F.col(lang_col) == F.col("_lang"), "left")
-    return (judged.withColumns({"char_distance": _distance(F.array(*_bins("word_chars", "_chars", N_CHARS)), F.col("_usual_chars")),
-                                "word_distance": _distance(F.array(*_bins("n_words", "_words", N_WORDS)), F.col("_usual_words"))})
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True)))
-            .drop("_chars", "_words", "_lang", "_usual_chars", "_usual_words"))
+    # One expression, so that a filter on `kept` that Spark moves to the scan counts each text once.
+    judged = let(_counts(F.coalesce(F.col(text_col), F.lit("")), F.col(lang_col)), _judged)
+    own = [c for c in docs.columns if c not in ADDED]
+    return docs.select(*own, judged.alias("_judged")).select(*own, *[F.col(f"_judged.{c}").alias(c) for c in ADDED])

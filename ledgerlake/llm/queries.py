@@ -72,9 +72,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
     the distances from the usual characters and words of its language.
     """
-    measured = quality.measure(_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text").checkpoint()
-    return quality.judge(measured, quality.references(measured)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance")
+    judged = quality.assess(_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,14 +205,30 @@ def test_common_licenses(spark):
 def test_quality(spark, docs):
     rng = random.Random(3)
     common = quality.COMMON_WORDS["en"].split()
-    good = [" ".join(rng.choice(common if rng.random() < 0.4 else VOCABULARY) for _ in range(200)) for _ in range(40)]
+    usual = [1 / k for k in range(1, len(common) + 1)]
+    good = [" ".join(rng.choices(common, usual)[0] if rng.random() < 0.2 else rng.choice(VOCABULARY) for _ in range(200)) for _ in range(40)]
     # Made-up junk: a good text in capitals with symbols after every word.
     rows = [(i, t, "en") for i, t in enumerate([*good, good[0].upper().replace(" ", "$$# "), "a b c " * 60, "short", None])]
-    measured = quality.measure(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
-    out = {r.doc_id: r for r in quality.judge(measured, quality.references(measured)).collect()}
+    out = {r.doc_id: r for r in quality.assess(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
     assert [i for i, r in out.items() if not r.kept and i < 40] == []
     assert not any(out[i].kept for i in (40, 41, 42, 43)) and not out[40].base_failed
     assert out[41].n_repeat_words == 180 and out[43].n_words == 0
+    alone = spark.createDataFrame([(40, rows[40][1], "en")], "doc_id int, text string, lang string")
+    assert quality.assess(alone).first() == out[40]  # other documents have no say
+
+
+def test_quality_counts(spark, docs):
+    rng = random.Random(9)
+    texts = [r.text for r in docs.collect()] + ["\n".join(rng.choice(["a b", "a  b c", "", " \t", "x#<$ é 🙂"]) for _ in range(n)) for n in range(40)]
+    want = []
+    for i, text in enumerate(t or "" for t in texts):
+        w, lines = _words(text), [x for x in text.split("\n") if _words(x)]
+        windows = [tuple(w[k:k + 3]) for k in range(len(w) - 2)]
+        repeated = {k + j for k, x in enumerate(windows) if windows.count(x) > 1 for j in range(3)}
+        want.append((i, len(w), len("".join(w)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated), len(w) < 50 or 2 * len(repeated) > len(w)))
+    rows = spark.createDataFrame([(i, t, "xx", "old") for i, t in enumerate(texts)], "doc_id int, text string, lang string, kept string")
+    got = quality.assess(rows).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == want
 
 
 def test_repeats_in_a_very_long_text(spark):
@@ -236,8 +252,7 @@ def test_empty_tables(spark, docs):
     none = docs.where("false")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     bench = spark.createDataFrame([], "item_id bigint, text string")
-    measured = quality.measure(none)
     for out in (jaccard.drop_similar(none), suffixes.remove_shared_bytes(none), automata.remove_repeated_words(none), pieces.encode(none, model),
-                decontaminate.clean(none, bench), quality.judge(measured, quality.references(measured)), licenses.scan(none, licenses.known_licenses(spark))):
+                decontaminate.clean(none, bench), quality.assess(none), licenses.scan(none, licenses.known_licenses(spark))):
         assert out.count() == 0
     assert decontaminate.find(docs, bench).where("n_hit > 0").count() == 0
