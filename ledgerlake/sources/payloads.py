@@ -75,6 +75,26 @@ def company_overviews(payloads: DataFrame) -> DataFrame:
         plain_number(p["Beta"]).alias("beta"))
 
 
+def company_metrics(payloads: DataFrame) -> DataFrame:
+    """Market value, price-earnings ratio, dividend yield and beta from both profile vendors, one row per response.
+
+    A metric that is missing or not a number is NULL. Bodies without a company give no row.
+    """
+    def parsed(name: str, source: str, fields: dict[str, str], ticker: Column, number) -> DataFrame:
+        schema = T.StructType([T.StructField(f, T.StringType()) for f in ("Symbol", *fields)])
+        rows = endpoint(payloads, name).where(top_level_keys(F.col("payload")).isNotNull()).withColumn("p", F.from_json("payload", schema))
+        values = {alias: number(F.col(f"p.{f}")) for f, alias in fields.items()}
+        return rows.select("payload_id", "fetched_at", ticker.alias("ticker"), utc_date_from_millis(F.unix_millis("fetched_at")).alias("date"),
+                           F.lit(source).alias("source"), to_whole(values.pop("market_cap")).alias("market_cap"),
+                           *[value.alias(alias) for alias, value in values.items()])
+
+    quotes = parsed("quote_profile", "quotehub", {"marketCap": "market_cap", "trailingPE": "pe_ratio", "dividendYield": "dividend_yield", "beta": "beta"},
+                    F.col("request_key"), json_number)
+    overviews = parsed("company_overview", "avdaily", {"MarketCapitalization": "market_cap", "PERatio": "pe_ratio", "DividendYield": "dividend_yield",
+                                                       "Beta": "beta"}, F.col("p.Symbol"), plain_number)
+    return quotes.unionByName(overviews).where("ticker is not null")
+
+
 # ------------------------------------------------------------ daily prices
 
 DAILY_FIELDS = (("1. open", "open"), ("2. high", "high"), ("3. low", "low"), ("4. close", "close"),
