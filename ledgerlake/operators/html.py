@@ -8,6 +8,7 @@ ranking stay in Spark.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -15,13 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SKIP_TAGS = {"script", "style"}
+_DOCTYPE_WITH_SUBSET = re.compile(r"<!doctype[^>\[]*\[.*?\]\s*>", re.I | re.S)
 
 
-class _TextNodes(HTMLParser):
+class PageParser(HTMLParser):
+    """A parser that no page can stop: declarations that HTML does not know are skipped, as browsers do."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self._typed = False
+
+    def parse_html_declaration(self, i: int) -> int:
+        if self.rawdata[i:i + 9].lower() == "<!doctype" and not self._typed:
+            self._typed = True
+            if whole := _DOCTYPE_WITH_SUBSET.match(self.rawdata, i):
+                return whole.end()
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            end = self.rawdata.find(">", i)
+            if end >= 0:
+                self.handle_comment(self.rawdata[i + 2:end])
+            return end + 1 or -1
+        return super().parse_html_declaration(i)
+
+
+class _TextNodes(PageParser):
     """Collects text nodes outside script and style, entities decoded, comments excluded."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.nodes: list[str] = []
         self._skip = 0
         self._parts: list[str] = []
@@ -67,11 +89,11 @@ def html_text(bodies: pd.Series) -> pd.Series:
     return bodies.map(html_to_text)
 
 
-class _Cells(HTMLParser):
+class _Cells(PageParser):
     """Cells of the first table whose class contains a marker: texts and link targets, row by row."""
 
     def __init__(self, marker: str):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.marker = marker
         self.rows: list[list[dict[str, list[str]]]] = []
         self.depth = 0

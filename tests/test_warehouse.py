@@ -87,3 +87,25 @@ def test_filing_rules(spark):
                      tx.section_body(F.col("short"), "risk_factors"), tx.risk_counts(F.col("r"))).first()
     assert got[:4] == (["$3.5 billion"], ["$3.5 billion"], None, "many.")
     assert [tuple(x) for x in got[4]] == [("inflation", 2), ("decline", 1), ("adverse", 1)]
+
+
+def test_odd_declarations_stop_no_page():
+    assert html_to_text("<!DOCTYPE x [<!ENTITY a 'b'>]><p>a<![foo[bar]]>b</p><![if !IE]><p>c<![endif]></p>") == "a\nb\nc"
+    assert html_to_text("x<![").startswith("x")
+    assert [[c["text"] for c in row] for row in table_cells("<![x[y]]><table class='t'><tr><td>1", "t")] == [["1"]]
+
+
+def test_alias_with_the_least_code_counts(spark, scratch, sf_tiny):
+    from ledgerlake.plans import retrieval
+    from ledgerlake.sources import tables
+
+    for name in ("price_bars", "vendor_payloads", "chunk_vectors"):
+        tables.read_table(spark, sf_tiny, name).write.parquet(f"{scratch}/{name}.parquet")
+    catalog = tables.instrument_catalog(spark, sf_tiny)
+    row = lambda code, name, ticker: {"code": code, "catalog": "company_alias", "name": name, "description": ticker}
+    made = spark.createDataFrame([row("a9", "zenbo", "ZZB"), row("a1", "zenbo labs", None), row("a3", "quarl", "QRL")], catalog.schema)
+    catalog.where("catalog <> 'company_alias'").unionByName(made).coalesce(1).write.parquet(f"{scratch}/instrument_catalog.parquet")
+    questions = [(1, "Zenbo labs or QUARL?"), (2, "zenbo labs"), (3, None)]
+    tables.questions(spark, sf_tiny).limit(0).unionByName(
+        spark.createDataFrame(questions, "question_id bigint, question string"), allowMissingColumns=True).write.parquet(f"{scratch}/questions.parquet")
+    assert {r.question_id: r.tickers for r in retrieval.question_tags(spark, scratch).collect()} == {1: ["QRL"], 2: ["ZZB"], 3: []}
