@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlake.operators.html import PageParser
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements without readable text.
 UNREAD = frozenset("head script style template noscript button select textarea iframe object svg canvas dialog audio video map".split())
+#: Elements that may stand in the head of a page.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: Elements that surround an article.
 ASIDE = frozenset("nav header footer aside form menu".split())
 _WORD = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|"
@@ -45,46 +49,72 @@ class Node:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
-class Tree(HTMLParser):
+class Tree(PageParser):
     """Builds the elements of a page; whatever is left open ends with the element around it."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.root = self.at = Node("html", None)
+        self.open: Counter[str] = Counter()
+        self.missed: tuple[Node | None, set[str]] = (None, set())
+
+    def _leave(self, node: Node) -> None:
+        """End the open elements up to and including `node`."""
+        while self.at is not node:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+        self.open[node.tag] -= 1
+        self.at = node.parent
+
+    def _leave_head(self) -> None:
+        """A head without an end tag ends where something else starts."""
+        while self.open["head"]:
+            self._leave(self.at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open["head"] and tag not in IN_HEAD:
+            self._leave_head()
         if tag in ("html", "body"):
             return
-        ended = CLOSES.get(tag)
-        if ended:
-            node = self.at
-            while node.parent is not None:
-                if node.tag in ended:
-                    self.at = node.parent
-                elif node.tag in _SCOPE:
-                    break
-                node = node.parent
+        ended = CLOSES.get(tag, ())
+        node = self.at
+        while node.parent is not None and any(self.open[t] for t in ended):
+            if node.tag in ended:
+                self._leave(node)
+            elif node.tag in _SCOPE:
+                break
+            node = node.parent
         # The id of a heading is often made from its text.
         marks = [] if tag in HEADINGS else [m[0] for k, v in attrs if k in ("class", "id", "role") and v and (m := MARKS.search(v))]
         node = Node(tag, self.at, tag in ASIDE or bool(marks), tag in UNREAD or any(k == "hidden" for k, _ in attrs), any(map(REPLIES.search, marks)))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
+        if self.missed[0] is not self.at:
+            self.missed = (self.at, set())
+        elif tag in self.missed[1]:
+            return
         node = self.at
         while node.parent is not None:
             if node.tag == tag:
-                self.at = node.parent
+                self._leave(node)
                 return
             if node.tag in _SCOPE and tag not in _SCOPE:
-                return
+                break
             node = node.parent
+        self.missed[1].add(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._leave_head()
         self.at.parts.append(data)
 
 

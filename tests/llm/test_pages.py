@@ -17,6 +17,10 @@ from ledgerlake.llm import archives, extract, queries, urls
     ("<html><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>One\n two<br>three <b>x</b>y.<p>Four</article><footer>End</footer>", "A & B\n\nOne two three xy.\n\nFour"),
     ("<body><ul class='menu'><li><a href='a'>a</a></ul><div id='text'><p>A long first sentence that is here.</p><script>var p = '</p>';</script><p>Another long sentence follows.</p></div>"
      "<div class='comments'><p>Great read, thank you so much for this!</p></div>", "A long first sentence that is here.\n\nAnother long sentence follows."),
+    ("<html><head><title>T</title><meta charset=utf-8><body><article><p>Hello world</p></article>", "Hello world"),
+    ("<head><title>T</title><p>No body tag.</p>", "No body tag."), ("<head><title>T</title>Bare text.", "Bare text."),
+    ("<!DOCTYPE x [<!ENTITY a 'b'>]><article><p>One <![foo[bar]]>two.</p><![endif]-->", "One two."),
+    ("<article><b><div>" + "<span>" * 20_000 + "deep" + "</i></b>" * 20_000 + "<p>one" * 20_000, "\n\n".join(["deep", *["one"] * 20_000])),
     ("<article><p>Cut off in an entity &am", "Cut off in an entity &am"),
     ("<div class='layout has-sidebar'><article><p>In a wrapper.</article><div class='sidebar'>Aside</div></div>", "In a wrapper."),
     ("<div class='sidebar'><article><p>In a marked wrapper.</article></div><div class='site-footer'>End of the page</div>", "In a marked wrapper."),
