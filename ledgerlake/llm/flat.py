@@ -8,7 +8,8 @@ finished with a bit mixer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,19 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n + 1]
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """`run`, giving its memory back at the end of a partition: a worker that waits shares the executor with other stages."""
+    def all_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            _powers.clear()
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc keeps freed memory, and only it has this
+                trim(0)
+    return all_batches
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole word."""
     h = h ^ (h >> np.uint64(33))

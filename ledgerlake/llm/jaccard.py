@@ -79,7 +79,7 @@ def ngram_frequencies(texts: DataFrame, column: str, n: int) -> np.ndarray:
                                 "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
 
     schema = "chunk int, counts binary"
-    rows = texts.select(column).mapInArrow(count, schema).repartition(_CHUNKS, "chunk").mapInArrow(add, schema).collect()
+    rows = texts.select(column).mapInArrow(flat.releasing(count), schema).repartition(_CHUNKS, "chunk").mapInArrow(flat.releasing(add), schema).collect()
     total = np.zeros((_CHUNKS, (1 << FREQUENCY_BITS) // _CHUNKS), dtype=np.int64)
     for row in rows:
         total[row.chunk] = np.frombuffer(row.counts, dtype=np.int64)
@@ -111,7 +111,7 @@ def _sets(texts: DataFrame, column: str, n: int, common: np.ndarray, percent: in
                 yield pa.record_batch(columns)
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return texts.mapInArrow(build, schema + "n_shingles bigint, set_key binary, tokens array<bigint>")
+    return texts.mapInArrow(flat.releasing(build), schema + "n_shingles bigint, set_key binary, tokens array<bigint>")
 
 
 def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -214,7 +214,7 @@ def _apply(docs: DataFrame, model_file: str, column: str, out: str, kind: str, e
                     yield rows.append_column(out, vocabulary.decode(rows.column(column)))
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}`{out}` {kind}")
+    return docs.mapInArrow(flat.releasing(run), f"{schema}`{out}` {kind}")
 
 
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -98,7 +98,7 @@ def pack(docs: DataFrame, text_col: str) -> DataFrame:
             for rows, data, _ in flat.text_blocks(batch, text_col):
                 yield pa.record_batch({"bytes": pa.array([len(data)], pa.int64()), "rows": pa.array([to_bytes(rows)], pa.binary())})
 
-    return docs.mapInArrow(run, "bytes bigint, rows binary").withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    return docs.mapInArrow(flat.releasing(run), "bytes bigint, rows binary").withColumn("block", F.monotonically_increasing_id()).checkpoint()
 
 
 def to_bytes(rows: pa.RecordBatch) -> bytes:
@@ -354,11 +354,11 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
     def resolve(messages: pa.Table) -> pa.Table:
         return _resolve(messages, windows, width) if messages["part"][0].as_py() < parts else _first_places(messages)
 
-    known = (blocks.mapInArrow(ask, "part bigint, block bigint, keys binary, sizes binary").groupBy("part")
+    known = (blocks.mapInArrow(flat.releasing(ask), "part bigint, block bigint, keys binary, sizes binary").groupBy("part")
              .applyInArrow(lambda t: _known(t, crowd), "block bigint, part bigint, known binary, crowded binary")
              .groupBy("block").agg(F.collect_list(F.struct("part", "known", "crowded")).alias("known")).checkpoint())
     asked = blocks.join(known, "block", "left")
-    answers = (asked.select("block", "rows", "known").mapInArrow(send, "part bigint, block bigint, message binary").groupBy("part")
+    answers = (asked.select("block", "rows", "known").mapInArrow(flat.releasing(send), "part bigint, block bigint, message binary").groupBy("part")
                .applyInArrow(resolve, "block bigint, part bigint, answer binary")
                .groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias("answers")))
-    return asked.join(answers, "block", "left").select("rows", "known", "answers").mapInArrow(end, schema)
+    return asked.join(answers, "block", "left").select("rows", "known", "answers").mapInArrow(flat.releasing(end), schema)

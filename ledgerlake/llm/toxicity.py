@@ -262,4 +262,4 @@ def score(docs: DataFrame, weights: bytes, text_col: str = "text") -> DataFrame:
                 yield rows.append_column("score", pa.array(np.where(np.isinf(worst), 0.0, _sigmoid(worst))))
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(add, f"{names}, score double")
+    return docs.mapInArrow(flat.releasing(add), f"{names}, score double")
