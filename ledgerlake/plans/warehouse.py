@@ -45,14 +45,24 @@ def company_directory(spark: SparkSession, data_dir: str, ticker: str | None = N
 # -------------------------------------------------------------- ad-hoc SQL
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the warehouse tables as temporary views for SQL access."""
-    from .filings import loaded_filings
+    """Register the warehouse's facts and dimensions as temporary views for SQL access."""
+    from . import dimensions, jobs
+    from .filings import filing_analysis, loaded_filings
     from .quality import fact_tables
 
     views = dict(fact_tables(spark, data_dir))
     views["dim_company"] = company_dimension(spark, data_dir)
     views["fact_sec_filing"] = loaded_filings(spark, data_dir)
+    views["fact_filing_analysis"] = filing_analysis(spark, data_dir)
     views["stored_bars"] = facts.stored_bars(spark, data_dir)
+    views["dim_date"] = dimensions.dim_date(views["stored_bars"])
+    views["dim_exchange"] = dimensions.exchanges(spark, data_dir)
+    views["dim_crypto_asset"] = dimensions.crypto_assets(spark, data_dir)
+    views["dim_bond"] = jobs.bond_dimension(spark, data_dir)
+    views["dim_economic_indicator"] = views["fact_economic_indicator"].select(
+        "indicator_code", "indicator_name", "category", "unit", "frequency").distinct()
+    views["dim_commodity"] = jobs.commodity_dimension(spark, data_dir)
+    views["dim_filing_type"] = dimensions.filing_types(spark, data_dir)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return sorted(views)
