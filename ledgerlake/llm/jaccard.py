@@ -211,9 +211,9 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "
     named = worded.withColumn("of", F.coalesce("component_id", "text_key")).join(best, "of")
     stays = F.col(id_col).eqNullSafe(F.col("best.id")) & (F.col("text_key") == F.col("best.text_key"))
     verdict = named.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.max(stays).alias("stays"), F.count("*").alias("times")).where("not stays or times > 1")
+        F.max(stays).alias("_stays"), F.count("*").alias("_times")).where("not _stays or _times > 1")
     judged = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
         verdict, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-    once = judged.where("times is null")
-    repeated = judged.where("stays and times > 1").dropDuplicates(["_id", "_key"])
+    once = judged.where("_times is null")
+    repeated = judged.where("_stays and _times > 1").dropDuplicates(["_id", "_key"])
     return once.unionByName(repeated).select(*docs.columns)

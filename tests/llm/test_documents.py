@@ -66,6 +66,7 @@ def test_similarity_groups(spark, docs, monkeypatch, n, percent, short):
 
 
 def test_one_of_similar_stays(docs):
+    docs = docs.withColumns({"times": F.lit(1), "stays": F.lit(False)})  # names of what documents are joined with
     kept = jaccard.drop_similar(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.where("length(trim(text)) > 20").collect()]
