@@ -258,3 +258,16 @@ def mda_length_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     df = a.join(f, "accession_number")
     return df.groupBy("ticker", F.year("filing_date").alias("year"), F.quarter("filing_date").alias("quarter")).agg(
         F.avg("mda_word_count").alias("avg_mda_words"), F.count(F.lit(1)).alias("n_filings"))
+
+
+def mentions_by_quarter(analyses: DataFrame, filings: DataFrame) -> DataFrame:
+    """Analysed filings and their financial mentions per ticker and quarter of filing, in total and per metric."""
+    lengths = {f"n_{k}": F.size(f"{k}_mentions") for k in tx.MENTION_KEYS}
+    dated = analyses.select("accession_number", F.col("financial_mentions_count").alias("n_mentions"), *[n.alias(name) for name, n in lengths.items()]).join(
+        filings.select("accession_number", "ticker", F.year("filing_date").alias("year"), F.quarter("filing_date").alias("quarter")), "accession_number")
+    return dated.groupBy("ticker", "year", "quarter").agg(F.count("*").alias("n_filings"), *[F.sum(c).alias(c) for c in ("n_mentions", *lengths)])
+
+
+def filing_mentions_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often filings state revenue, income, earnings, cash and debt, by company and quarter."""
+    return mentions_by_quarter(filing_analysis(spark, data_dir), loaded_filings(spark, data_dir))

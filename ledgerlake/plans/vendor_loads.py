@@ -44,7 +44,7 @@ def run_adjusted_price_load(spark: SparkSession, data_dir: str, wh: Warehouse |
     fact = jobs.merge_stock_prices(wh, prices)
     counts = [wh.merge_dimension("dim_date", dim_date(prices), "date", "date_key"),
               MergeCounts(fact.table_name, fact.inserted, fact.updated, rejects.select("payload_id").distinct().count())]
-    stored = with_split_adjusted_close(wh.read("fact_stock_price").where("source = 'avdaily'"))
+    stored = with_split_adjusted_close(wh.read("fact_stock_price", prices).where("source = 'avdaily'"))
     return jobs.LoadResult(stored.select("ticker", "date", "open", "high", "low", "close", F.col("adj_close").alias("adjusted_close"), "volume",
                                          "dividend_amount", "split_coefficient", "split_adjusted_close"), report(spark, counts), rejects)
 
@@ -65,9 +65,35 @@ def run_metrics_load(spark: SparkSession, data_dir: str, wh: Warehouse | None =
                           unchanged=("fetched_at", "payload_id"))
     counts = [wh.merge_dimension("dim_date", dim_date(metrics), "date", "date_key"),
               MergeCounts(fact.table_name, fact.inserted, fact.updated, rejects.count())]
-    return jobs.LoadResult(wh.read("fact_company_metrics").select(*METRIC_COLUMNS), report(spark, counts), rejects)
+    return jobs.LoadResult(wh.read("fact_company_metrics", metrics).select(*METRIC_COLUMNS), report(spark, counts), rejects)
 
 
 def etl_company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load market value, price-earnings ratio, dividend yield and beta from both profile vendors."""
     return run_metrics_load(spark, data_dir).stored
+
+
+FIGURE_KEYS = ("ticker", "taxonomy", "concept", "unit", "period_start", "period_end")
+
+
+def run_company_facts_load(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> jobs.LoadResult:
+    """Merge reported figures per company, concept, unit and period; the newest document that states a figure decides.
+
+    Within a document the latest fiscal year counts, then the later entry. Figures that a later document lacks stay.
+    """
+    wh = wh or jobs.default_warehouse(spark, data_dir)
+    landed = tables.vendor_payloads(spark, data_dir)
+    documents = payloads.company_facts(landed)
+    figures = payloads.reported_figures(documents).checkpoint()
+    good = figures.where("reason is null").drop("reason").join(landed.select("payload_id", "fetched_at"), "payload_id")
+    invalid = documents.where("not is_valid").select("payload_id", "ticker", F.lit("invalid_document").alias("reason"))
+    rejects = invalid.unionByName(figures.where("reason is not null").drop("value", "fiscal_year", "fiscal_period", "form"), allowMissingColumns=True).checkpoint()
+    fact = wh.upsert_fact("fact_company_figure", good, FIGURE_KEYS, [F.col(c) for c in ("fetched_at", "payload_id", "fiscal_year", "pos")],
+                          partition=F.year("period_end"), unchanged=("fetched_at", "payload_id", "pos"))
+    counts = [MergeCounts(fact.table_name, fact.inserted, fact.updated, rejects.count())]
+    return jobs.LoadResult(wh.read("fact_company_figure", good).select(*FIGURE_KEYS, "value", "fiscal_year", "fiscal_period", "form"), report(spark, counts), rejects)
+
+
+def etl_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reported financial figures of companies, with the latest statement of each period."""
+    return run_company_facts_load(spark, data_dir).stored

@@ -249,10 +249,14 @@ def latest_ticker_map(payloads: DataFrame) -> DataFrame:
 
 
 def _xml_text(entry: Column, tag: str) -> Column:
+    """Text of the first element ``tag`` at any depth, with references and CDATA read by Spark's XML reader.
+
+    Text that is not well-formed, such as a link with a bare ampersand, stays as it is written.
+    """
     raw = F.regexp_extract(entry, rf"(?s)<{tag}(?:\s[^>]*)?>\s*(.*?)\s*</{tag}>", 1)
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        raw = F.replace(raw, F.lit(ent), F.lit(ch))
-    return F.when(raw != "", raw)
+    read = F.from_xml(F.concat(F.lit("<r><v>"), raw, F.lit("</v></r>")), "v string")["v"]
+    text = F.when(raw.rlike("[&<]"), F.coalesce(read, raw)).otherwise(raw)
+    return F.when(text != "", text)
 
 
 def request_param(params: Column, name: str) -> Column:
@@ -293,3 +297,24 @@ def company_facts(payloads: DataFrame) -> DataFrame:
         "payload_id", F.col("request_key").alias("ticker"),
         F.when(valid & cik.rlike(r"^\d+$"), F.lpad(cik, 10, "0")).alias("cik"),
         valid.alias("is_valid"), F.when(valid, F.col("payload")).alias("facts"))
+
+
+FACT_ENTRY = "struct<end:string, start:string, val:variant, fy:int, fp:string, form:string>"
+
+
+def reported_figures(documents: DataFrame) -> DataFrame:
+    """One row per figure in the valid documents of ``company_facts``, with its place in the unit's list.
+
+    ``reason`` tells why a figure cannot be stored: a period that is no date, or a value that is no number.
+    """
+    tree = f"struct<facts: map<string, map<string, struct<units: map<string, array<{FACT_ENTRY}>>>>>>"
+    taxonomies = documents.where("is_valid").select("payload_id", "ticker", F.explode(F.from_json("facts", tree)["facts"]).alias("taxonomy", "concepts"))
+    concepts = taxonomies.select("payload_id", "ticker", "taxonomy", F.explode("concepts").alias("concept", "c"))
+    units = concepts.select("payload_id", "ticker", "taxonomy", "concept", F.explode("c.units").alias("unit", "entries"))
+    rows = units.select("payload_id", "ticker", "taxonomy", "concept", "unit", F.posexplode("entries").alias("pos", "e"))
+    number = F.schema_of_variant("e.val").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    rows = rows.select("payload_id", "ticker", "taxonomy", "concept", "unit", "pos", iso_date(F.coalesce("e.start", "e.end")).alias("period_start"),
+                       iso_date(F.col("e.end")).alias("period_end"), F.when(number, F.try_variant_get("e.val", "$", "double")).alias("value"),
+                       F.col("e.fy").alias("fiscal_year"), F.col("e.fp").alias("fiscal_period"), F.col("e.form").alias("form"))
+    reason = F.when(F.col("period_start").isNull() | F.col("period_end").isNull(), "bad_period").when(F.col("value").isNull(), "no_number")
+    return rows.withColumn("reason", reason)

@@ -72,6 +72,12 @@ def test_odd_landing(spark, odd_dir, load):
     assert out.count() == out.select(*keys).distinct().count() > 0
 
 
+@pytest.mark.parametrize("load", [vendor_loads.etl_adjusted_prices, vendor_loads.etl_company_metrics, vendor_loads.etl_company_facts])
+def test_nothing_landed(spark, scratch, load):
+    _landing(spark, scratch, [])
+    assert load(spark, scratch).count() == 0
+
+
 def test_revision_rewrites_one_slice(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.range(400).select(F.concat(F.lit("T"), F.col("id") % 40).alias("ticker"), F.date_add(F.lit("2023-12-01").cast("date"), (F.col("id") / 8).cast("int")).alias("date"), F.col("id").alias("v"))
