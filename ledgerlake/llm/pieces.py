@@ -1,8 +1,9 @@
 """SentencePiece BPE encoding and decoding of text columns, with all words of a block merged at once.
 
-Each block of texts is cut into words, and each distinct word is encoded once. The symbols of all these
-words lie in one flat array. In every round each word merges its best-ranked pair of neighbours, the
-leftmost on a tie; the merged symbols are then compacted, until no word has a pair left.
+Each block of texts is cut into words, and each distinct word is encoded once. Words are cut further between
+characters that no piece holds side by side, so that text without spaces is many short parts too. The symbols of all
+parts lie in one flat array. In every round each part merges its best-ranked pair of neighbours, the
+leftmost on a tie; the merged symbols are then compacted, until no part has a pair left.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ class Vocabulary:
                        for p, i in ids.items() for k in range(1, len(p)) if p[:k] in symbols and p[k:] in symbols)
         keys, ranked, merged = zip(*pairs, strict=True)
         self.keys, self.ranks, self.merged = np.array(keys), np.array(ranked, np.int32), np.array(merged, np.int32)
+        self.joined = np.array(sorted({symbols[a] << 32 | symbols[b] for p in ids for a, b in zip(p, p[1:], strict=False)}))
         # A merge is settled if its symbol cannot take part in a merge of the same or a better rank. All of its
         # occurrences in a word can then be merged in one round.
         best = np.full(size + len(symbols) + 1, _NONE, dtype=np.int32)
@@ -91,10 +93,13 @@ class Vocabulary:
         return np.where((self.keys[at] == wanted) & (left >= 0) & (right >= 0), at, -1)
 
     def merge(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the symbols of words, `counts` for each word; returns the remaining symbols and their counts."""
-        word = np.repeat(np.arange(len(counts)), counts)
+        """Merge the characters of words, `counts` for each word; returns the remaining symbols and their counts."""
+        owner = np.repeat(np.arange(len(counts)), counts)
+        beside = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+        joined = self.joined[np.minimum(np.searchsorted(self.joined, beside), len(self.joined) - 1)] == beside
+        word = np.cumsum(np.r_[True, (owner[1:] != owner[:-1]) | ~joined])[:len(symbols)]
         place = np.arange(len(symbols))
-        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        done: list[tuple[np.ndarray, np.ndarray]] = []
         pair = np.full(len(symbols), -1)
         same = word[1:] == word[:-1]
         pair[:-1][same] = self._pairs(symbols[:-1][same], symbols[1:][same])
@@ -105,7 +110,7 @@ class Vocabulary:
             best = np.repeat(np.minimum.reduceat(rank, first), lengths)
             over = best == _NONE
             if over.any():
-                done.append((place[over], symbols[over], word[over]))
+                done.append((place[over], symbols[over]))
                 place, symbols, word, pair, rank, best = (x[~over] for x in (place, symbols, word, pair, rank, best))
                 if not len(symbols):
                     break
@@ -130,9 +135,9 @@ class Vocabulary:
             rank[near] = np.where(pair[near] >= 0, self.ranks[pair[near]], _NONE)
         if not done:
             return symbols, counts
-        place, symbols, word = (np.concatenate(x) for x in zip(*done, strict=True))
+        place, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(place, kind="stable")
-        return symbols[order], np.bincount(word, minlength=len(counts))
+        return symbols[order], np.bincount(owner[place], minlength=len(counts))
 
     def encode_words(self, data: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words given as joined UTF-8 bytes, and the number of ids of each."""
