@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.quality import let
+from ledgerlake.llm.quality import let, renamed
 
 #: ASCII characters other than letters and digits separate words; all others belong to words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -39,7 +39,7 @@ def benchmark_ngrams(items: DataFrame, n: int, id_col: str, text_col: str) -> Da
 
 def _match(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """What `find` adds, and `found`, the windows whose hashes match: NULL for most documents."""
-    docs = docs.drop("text_key", "found", "n_words", "n_hit", "item_ids", "hits")
+    docs = docs.drop("n_words", "n_hit", "item_ids", "hits")
     ngrams = benchmark_ngrams(items, n, item_id, item_text).checkpoint()
     sizes = sorted(r[0] for r in ngrams.select("size").distinct().collect()) or [n]
     keyed = ngrams.withColumn("hashes", F.expr("transform(ngram, x -> xxhash64(x))"))
@@ -75,7 +75,9 @@ def find(docs: DataFrame, items: DataFrame, n: int = 10, text_col: str = "text",
     texts have no words. Items with a NULL id count as hits without being named. Documents are matched by their
     text, so repeated rows and ids do not matter.
     """
-    return _match(docs, items, n, text_col, item_id, item_text).drop("found")
+    own = renamed(docs, "text_key", "found", "_true")
+    found = _match(docs.withColumnsRenamed(own), items, n, own.get(text_col, text_col), item_id, item_text).drop("found")
+    return found.withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def clean(docs: DataFrame, items: DataFrame, n: int = 10, most: float = 0.2, text_col: str = "text", **columns: str) -> DataFrame:

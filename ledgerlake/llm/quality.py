@@ -33,6 +33,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def renamed(df: DataFrame, *taken: str) -> dict[str, str]:
+    """Free names for the columns of `df` that are called like one of `taken`, by their present names."""
+    used = {*taken, *(c.lower() for c in df.columns)}
+    new = {}
+    for c in df.columns:
+        if c.lower() in taken:
+            new[c] = next(name for k in range(len(used) + 1) if (name := f"{c.lower()}_{k}") not in used)
+            used.add(new[c])
+    return new
+
+
 def _repeated(words: Column) -> Column:
     """Words that lie in a 3-word window which the text has more than once."""
     def positions(keys: Column) -> Column:

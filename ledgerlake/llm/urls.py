@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import extract
+from ledgerlake.llm.quality import renamed
 
 #: Path segments below this depth are one wildcard.
 DEPTH = 4
@@ -109,11 +110,13 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str =
     template is over `limit`. Which URLs are bad is told by `bad_col`, which is dropped, and where that is NULL or not
     given, by the rules. A URL without a host is allowed. Repeated rows are judged alike.
     """
-    kept = [c for c in urls.columns if c not in (bad_col, "host", "path", "rule", "verdict", "rule_verdict", "leaf", "learned")]
+    own = renamed(urls, "rule_verdict", "leaf", "learned", "_bad", "_best")
+    urls, url_col, bad_col = urls.withColumnsRenamed(own), own.get(url_col, url_col), own.get(bad_col, bad_col)
+    kept = [c for c in urls.columns if c not in (bad_col, "host", "path", "rule", "verdict")]
     given = F.col(bad_col) if bad_col else F.lit(None).cast("boolean")
     ruled = with_rule(with_parts(urls.select(*kept, given.alias("_bad")), url_col), rules)
     templates, leaf = path_templates(ruled, F.coalesce("_bad", F.col("rule_verdict") == "block"))
     rejected = templates.where(F.col("purity") > limit).select("host", "leaf", F.lit("block").alias("learned"))
     return (ruled.withColumn("leaf", leaf).join(rejected, ["host", "leaf"], "left")
             .withColumn("verdict", F.coalesce("rule_verdict", "learned", F.lit("allow")))
-            .select(*kept, "host", "path", "rule", "verdict"))
+            .select(*kept, "host", "path", "rule", "verdict").withColumnsRenamed({new: old for old, new in own.items()}))

@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +181,14 @@ def test_benchmark_words(spark, docs):
     assert clean.count() == len(want) and decontaminate.find(clean, bench).where("n_hit > n_words / 2").count() == 0
 
 
+def test_matched_documents_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "x a b c", 5, "own"), (2, None, None, None)], "doc_id bigint, Found string, text_key int, _true string")
+    items = spark.createDataFrame([(7, "A b, c")], "item_id bigint, text string")
+    out = decontaminate.find(docs, items, text_col="Found").orderBy("doc_id")
+    assert out.columns == [*docs.columns, "n_words", "n_hit", "item_ids", "hits"]
+    assert [tuple(r)[:7] for r in out.collect()] == [(1, "x a b c", 5, "own", 4, 3, ["7"]), (2, None, None, None, 0, 0, [])]
+
+
 def test_license_texts(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").orderBy(F.length("text").desc()).first().text
@@ -249,6 +259,20 @@ def test_pieces(spark, docs):
         assert r.decoded == library.decode(r.ids)
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, range(0x4E00, 0x5500))), "ab"])
+def test_pieces_of_long_texts_without_spaces(letters):
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as f:
+        vocabulary = pieces.Vocabulary(f.read())
+    text = "".join(random.Random(6).choices(letters, k=320_000 if len(letters) > 2 else 20_000))
+    start = time.monotonic()
+    ids = vocabulary.encode(pa.array([text]))[0].as_py()
+    assert time.monotonic() - start < 10
+    assert ids[:-1] == sentencepiece.SentencePieceProcessor(model_file=model).encode(text)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -105,6 +105,13 @@ def test_url_rules(spark):
     assert [tuple(r)[1:] for r in rows] == given
 
 
+def test_judged_urls_keep_their_columns(spark):
+    rows = spark.createDataFrame([("http://a.org/bad/1", 1, "x", True, 2), ("http://b.example/1", 3, "y", None, 4)], "leaf string, learned int, Rule_Verdict string, bad boolean, _bad int")
+    out = urls.judge(rows, RULES, url_col="leaf", bad_col="bad").orderBy("leaf")
+    assert out.columns == ["leaf", "learned", "Rule_Verdict", "_bad", "host", "path", "rule", "verdict"]
+    assert [(r.leaf, r.learned, r[2], r[3], r.verdict) for r in out.collect()] == [("http://a.org/bad/1", 1, "x", 2, "block"), ("http://b.example/1", 3, "y", 4, "allow")]
+
+
 def test_learned_templates(spark):
     # Two sections of a host are blocked by rules throughout, so a third one without labels is taken to be alike.
     rules = [("block", "spam.org", "/a/"), ("block", "spam.org", "/b/"), ("allow", "fine.org", "/a/"), ("allow", "fine.org", "/b/")]
