@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 import re
 import time
@@ -67,6 +68,16 @@ def test_similarity_groups(spark, docs, monkeypatch, n, percent, short):
     assert sorted((str(a), b, str(c)) for a, b, c in got) == want
 
 
+def test_copies_take_little_space(spark):
+    """Only one of many copies has its n-grams written."""
+    size = lambda: sum(f.stat().st_size for f in pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
+    text = " ".join(f"word{i}" for i in range(5000))
+    before = size()
+    groups = jaccard.similarity_groups(spark.createDataFrame([(i, text) for i in range(300)], "doc_id bigint, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert size() - before < 500_000  # 300 times 1000 n-grams are 2.4 MB
+
+
 def test_one_of_similar_stays(docs):
     docs = docs.withColumns({"times": F.lit(1), "stays": F.lit(False)})  # names of what documents are joined with
     kept = jaccard.drop_similar(docs)
