@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+#: Long arrays go through several steps in pieces of this many items, which stay in a core's cache.
+PIECE = 1 << 14
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WORD_BYTES = np.ones(256, dtype=bool)
 WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -53,12 +55,15 @@ def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole word."""
-    h = h ^ (h >> np.uint64(33))
-    h *= np.uint64(0xFF51AFD7ED558CCD)
-    h ^= h >> np.uint64(33)
-    h *= np.uint64(0xC4CEB9FE1A85EC53)
-    h ^= h >> np.uint64(33)
-    return h
+    out = np.empty_like(h)
+    for at in range(0, len(h), PIECE):
+        part = out[at:at + PIECE]
+        np.bitwise_xor(h[at:at + PIECE], h[at:at + PIECE] >> np.uint64(33), out=part)
+        part *= np.uint64(0xFF51AFD7ED558CCD)
+        part ^= part >> np.uint64(33)
+        part *= np.uint64(0xC4CEB9FE1A85EC53)
+        part ^= part >> np.uint64(33)
+    return out
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
@@ -68,8 +73,8 @@ def prefix_hashes(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The polynomial hash of each span, independent of where it stands."""
+def span_hashes(prefix: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """The polynomial hash of each span, independent of where it stands. Slices stand for consecutive starts and ends."""
     return (prefix[ends] - prefix[starts]) * powers(_INVERSE, len(prefix) - 1)[starts]
 
 

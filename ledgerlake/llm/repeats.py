@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import flat
 
 LAST = np.iinfo(np.int64).max
-PART_BYTES = 4 << 20
+#: Text for each partition where fragments meet. Every block may write to every partition, so these must not be small.
+PART_BYTES = 32 << 20
+#: Content that a partition works on at once.
+SLICE_BYTES = 4 << 20
 #: Most fragments of an anchor, counted once per block, that meet in one partition.
 CROWD = 1000
 
@@ -70,16 +73,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def fragments(values: np.ndarray, before: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows, anchor hash and anchor position of every fragment of a block."""
+def fragments(prefix: np.ndarray, before: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, anchor hash and anchor position of every fragment of a block with these prefix hashes."""
     none = np.zeros(0, dtype=np.int64)
-    if len(values) < windows.length:
+    if len(prefix) <= windows.length:
         return none, none, np.zeros(0, dtype=np.uint64), none
-    prefix = flat.prefix_hashes(values)
-    grams = flat.mix(flat.grams(prefix, windows.anchor))
-    # Half of the hash decides, then the position; both give the same choice wherever the window stands.
-    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    chosen = (_least(ranked, windows.length - windows.anchor + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    width = windows.length - windows.anchor + 1
+    chosen = np.empty(len(prefix) - windows.length, dtype=np.int64)
+    for at in range(0, len(chosen), flat.PIECE):
+        places = np.arange(at, min(at + flat.PIECE, len(chosen)) + width - 1)
+        grams = flat.span_hashes(prefix, slice(places[0], places[-1] + 1), slice(places[0] + windows.anchor, places[-1] + 1 + windows.anchor))
+        # Half of the hash decides, then the position; both give the same choice wherever the window stands.
+        ranked = (flat.mix(grams) & np.uint64(0xFFFFFFFF00000000)) | places.astype(np.uint64)
+        chosen[at:at + flat.PIECE] = _least(ranked, width) & np.uint64(0xFFFFFFFF)
     inside = np.ones(len(chosen), dtype=bool)
     for end, start in zip(before[1:-1].tolist(), before[:-2].tolist(), strict=True):
         inside[max(start, end - windows.length + 1):end] = False
@@ -88,7 +94,8 @@ def fragments(values: np.ndarray, before: np.ndarray, windows: Windows) -> tuple
         return none, none, np.zeros(0, dtype=np.uint64), none
     chosen = chosen[at]
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-    return at[first], np.diff(np.r_[first, len(at)]), grams[chosen[first]], chosen[first]
+    anchor_at = chosen[first]
+    return at[first], np.diff(np.r_[first, len(at)]), flat.mix(flat.span_hashes(prefix, anchor_at, anchor_at + windows.anchor)), anchor_at
 
 
 def pack(docs: DataFrame, text_col: str) -> DataFrame:
@@ -102,14 +109,17 @@ def pack(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def to_bytes(rows: pa.RecordBatch) -> bytes:
+    """Rows as bytes: their size, then all columns compressed together, which takes far less time for few rows than one by one."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, rows.schema) as out:
         out.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    plain = sink.getvalue()
+    return plain.size.to_bytes(8, "little") + pa.compress(plain, codec="zstd", asbytes=True)
 
 
 def unpack(rows: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows).read_next_batch()
+    plain = pa.decompress(memoryview(rows)[8:], decompressed_size=int.from_bytes(rows[:8], "little"), codec="zstd")
+    return pa.ipc.open_stream(plain).read_next_batch()
 
 
 class _Block:
@@ -121,7 +131,7 @@ class _Block:
         self.symbols, self.before = windows.symbols(self.data, self.offsets)
         self.values = windows.values(self.symbols)
         self.prefix = flat.prefix_hashes(self.values)
-        self.starts, self.counts, self.anchors, self.anchor_at = fragments(self.values, self.before, windows)
+        self.starts, self.counts, self.anchors, self.anchor_at = fragments(self.prefix, self.before, windows)
         self.part = (self.anchors % np.uint64(parts)).astype(np.int64)
         self.key = self.part << 32 | (self.anchors >> np.uint64(32)).astype(np.int64)
         self.keys, self.key_of, self.times = np.unique(self.key, return_inverse=True, return_counts=True)
@@ -245,13 +255,21 @@ def _by_digest(one: np.ndarray, two: np.ndarray, doc: np.ndarray, place: np.ndar
     return order, opens
 
 
-def _first_places(messages: pa.Table) -> pa.Table:
+def _slices(keys: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Where the rows of each of `count` slices stand; rows with the same key are in one."""
+    share = keys % keys.dtype.type(count)
+    for k in range(count):
+        yield np.flatnonzero(share == k)
+
+
+def _first_places(messages: pa.Table, most: int) -> pa.Table:
     """The first places of the windows in one partition, for each block that sent some; its own places are left out."""
     sent = [unpack(m.as_py()) for m in messages["message"]]
     one, two, doc, place = (np.concatenate([b[name].to_numpy() for b in sent]) for name in ("one", "two", "doc", "place"))
-    order, opens = _by_digest(one, two, doc, place)
-    first = np.empty(len(order), dtype=np.int64)
-    first[order] = order[opens][np.cumsum(opens) - 1]
+    first = np.empty(len(one), dtype=np.int64)
+    for at in _slices(two, len(one) // most + 1):
+        order, opens = _by_digest(one[at], two[at], doc[at], place[at])
+        first[at[order]] = at[order[opens]][np.cumsum(opens) - 1]
     answers, done = [], 0
     for batch in sent:
         mine = first[done:done + batch.num_rows]
@@ -271,10 +289,27 @@ def _known(messages: pa.Table, crowd: int) -> pa.Table:
     return pa.table({"block": messages["block"], "part": messages["part"], "known": bits(times > 1), "crowded": bits(sizes > crowd)})
 
 
-def _resolve(messages: pa.Table, windows: Windows, width: int) -> pa.Table:
+def _resolve(messages: pa.Table, windows: Windows, width: int, most: int) -> pa.Table:
     """The first places of all windows of the fragments in one partition, as runs, for each block that sent some."""
     sent = [unpack(m.as_py()) for m in messages["message"]]
-    table = pa.Table.from_batches(sent).combine_chunks()
+    table = pa.Table.from_batches(sent)
+    found = []
+    for at in _slices(table["anchor"].to_numpy(), table["content"].nbytes // most + 1):
+        if len(at):
+            runs = _runs(table.take(pa.array(at)), windows, width)
+            found.append({**runs, "fragment": at[runs["fragment"]]})
+    merged = {name: np.concatenate([runs[name] for runs in found]) for name in found[0]}
+    order = np.argsort(merged["fragment"], kind="stable")
+    merged = {name: column[order] for name, column in merged.items()}
+    begins = np.cumsum([0, *(batch.num_rows for batch in sent)])
+    edges = np.searchsorted(merged["fragment"], begins)
+    answers = [to_bytes(pa.record_batch({name: column[i:j] - (begin if name == "fragment" else 0) for name, column in merged.items()}))
+               for begin, i, j in zip(begins[:-1], edges[:-1], edges[1:], strict=True)]
+    return pa.table({"block": messages["block"], "part": messages["part"], "answer": pa.array(answers, pa.binary())})
+
+
+def _runs(table: pa.Table, windows: Windows, width: int) -> dict[str, np.ndarray]:
+    """Runs of windows whose first places follow each other, for every row of a table of fragments."""
     content, doc, place = table["content"].combine_chunks(), table["doc"].to_numpy(), table["place"].to_numpy()
     if isinstance(content, pa.ChunkedArray):
         content = content.chunk(0)
@@ -303,16 +338,10 @@ def _resolve(messages: pa.Table, windows: Windows, width: int) -> pa.Table:
     at = np.flatnonzero(opens)
     runs_of, offset, length = of[at], at - begins[of[at]], np.diff(np.r_[at, len(of)])
     edges = np.searchsorted(runs_of, np.arange(len(own) + 1))
-    answers, done = [], 0
-    for batch in sent:
-        mine = number[done:done + batch.num_rows]
-        done += batch.num_rows
-        each = np.diff(edges)[mine]
-        run = np.repeat(edges[mine], each) + flat.ranges(each)
-        answers.append(to_bytes(pa.record_batch({
-            "fragment": np.repeat(np.arange(len(mine)), each), "offset": offset[run], "count": length[run],
-            "doc": first_doc[at][run], "place": first_place[at][run]})))
-    return pa.table({"block": messages["block"], "part": messages["part"], "answer": pa.array(answers, pa.binary())})
+    each = np.diff(edges)[number]
+    run = np.repeat(edges[number], each) + flat.ranges(each)
+    return {"fragment": np.repeat(np.arange(len(number)), each), "offset": offset[run], "count": length[run],
+            "doc": first_doc[at][run], "place": first_place[at][run]}
 
 
 def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Windows, schema: str,
@@ -324,7 +353,7 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
     """
     blocks = pack(docs, text_col)
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
-    parts, crowd = max(32, total // PART_BYTES), CROWD
+    parts, crowd, most = max(32, total // PART_BYTES), CROWD, SLICE_BYTES
     width = windows.symbols(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].itemsize
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,7 +381,7 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
                 yield finish(block.rows, block.data, block.offsets, block.removed(answers.as_py(), windows.earlier))
 
     def resolve(messages: pa.Table) -> pa.Table:
-        return _resolve(messages, windows, width) if messages["part"][0].as_py() < parts else _first_places(messages)
+        return _resolve(messages, windows, width, most) if messages["part"][0].as_py() < parts else _first_places(messages, most)
 
     known = (blocks.mapInArrow(flat.releasing(ask), "part bigint, block bigint, keys binary, sizes binary").groupBy("part")
              .applyInArrow(lambda t: _known(t, crowd), "block bigint, part bigint, known binary, crowded binary")

@@ -30,12 +30,18 @@ class Suffixes:
         powers = flat.powers(_BASE, int(sizes.max()))
         np.cumsum(flat.byte_weights(data) * powers[self.offset[:-1]], out=self.prefix[1:])
         self.inverse = flat.powers(_INVERSE, int(sizes.max()))
+        # The first eight bytes of every suffix as one number: they decide most comparisons.
+        self.heads = np.ndarray(max(0, len(data) - 7), dtype=">u8", buffer=data, strides=(1,)).astype(np.uint64)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Number of leading bytes on which suffixes agree, up to `length`."""
-        agreed = np.zeros(len(a), dtype=np.int64)
+        result = np.full(len(a), self.length, dtype=np.int64)
         pa_, pb = self.prefix[a], self.prefix[b]
         ia, ib = self.inverse[self.offset[a]], self.inverse[self.offset[b]]
+        # Most suffixes that meet are equal; only the others need a search.
+        apart = np.flatnonzero((self.prefix[a + self.length] - pa_) * ia != (self.prefix[b + self.length] - pb) * ib)
+        a, b, pa_, pb, ia, ib = (x[apart] for x in (a, b, pa_, pb, ia, ib))
+        agreed = np.zeros(len(a), dtype=np.int64)
         step = 1 << (self.length.bit_length() - 1)
         while step:
             to = agreed + step
@@ -44,14 +50,19 @@ class Suffixes:
             same = fits & ((self.prefix[a + to] - pa_) * ia == (self.prefix[b + to] - pb) * ib)
             agreed[same] += step
             step >>= 1
-        return agreed
+        result[apart] = agreed
+        return result
 
     def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether suffix a comes before b, or is equal where `or_equal` says so."""
+        head, other = self.heads[a], self.heads[b]
+        before = head < other
+        tied = np.flatnonzero(head == other)
+        a, b = a[tied], b[tied]
         agreed = self.common(a, b)
-        over = agreed == self.length
         last = np.minimum(agreed, self.length - 1)
-        return np.where(over, or_equal, self.data[a + last] < self.data[b + last])
+        before[tied] = np.where(agreed == self.length, or_equal[tied], self.data[a + last] < self.data[b + last])
+        return before
 
     def sort(self, at: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Merge sort of the suffixes `at` within groups (`first`, `sizes`); all groups merge their runs in step. Stable."""

@@ -92,6 +92,19 @@ def test_components(spark):
     assert roots == {**dict.fromkeys(range(1, 31), 1), 50: 50, 100: 50}
 
 
+def test_small_messages_stay_small():
+    """Blocks send one message to each partition, so what a message of few rows takes counts most in large runs."""
+    few = pa.record_batch({name: pa.array(range(10), pa.int64()) for name in ("fragment", "offset", "count", "doc", "place")})
+    message = repeats.to_bytes(few)
+    assert repeats.unpack(message) == few and len(message) < 700
+
+
+def test_fragments_are_resolved_in_slices(docs, monkeypatch):
+    want = sorted(suffixes.remove_shared_bytes(docs).select("n_bytes", "n_removed", "kept_sha256").collect())
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 200)
+    assert sorted(suffixes.remove_shared_bytes(docs).select("n_bytes", "n_removed", "kept_sha256").collect()) == want
+
+
 @pytest.mark.parametrize("crowd", [1, 5, 1000])
 def test_shared_bytes(docs, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)  # with small crowds, single windows decide
