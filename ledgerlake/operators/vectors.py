@@ -4,17 +4,15 @@ Exact k-nearest search compares every query with every stored vector, so the
 work is arranged as pairs of blocks, never pairs of rows, and runs entirely on
 the executors:
 
-* queries are hashed into blocks of at most ``max_block_rows`` vectors (one
-  row per block, built by a small shuffle of the queries);
-* stored vectors are cut into blocks of ``item_block_rows`` inside each input
-  partition, without a shuffle;
+* queries and stored vectors are dealt out and cut into blocks, each one row
+  with the bytes of its vectors;
 * every item block meets every query block. When the whole query side is
   within ``broadcast_limit_bytes`` (checked from its row count and vector
-  length), the query blocks are broadcast and the stored vectors never move;
-  beyond that, both sides are shuffled on (query block, salt), so the pair
-  work spreads over many tasks instead of one task per query block.
+  length), the query blocks are broadcast; beyond that, both sides are dealt out as a
+  grid of tasks.
 
-numpy computes exact squared differences in double precision, and each task
+A matrix product rules out nearly all pairs. numpy computes exact squared
+differences of the others in double precision, and each task
 keeps only its own k best per query, so a final per-query window sees at most
 k candidates per task. Nothing passes through the driver but two counts.
 """
@@ -27,103 +25,137 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HIT_SCHEMA = "query_id bigint, item_id bigint, distance double"
-ITEM_BLOCK_SCHEMA = "item_ids array<bigint>, item_vecs array<array<double>>"
+BLOCK_SCHEMA = "ids binary, vecs binary"
 
-# Upper bound on the elements of one temporary difference array (queries x items x dims).
-_SLICE_ELEMENTS = 1 << 22
+#: Tasks that each item block is sent to when queries are too many to broadcast.
+TILES = 8
+#: Distances that are held at once.
+_SLICE_ELEMENTS = 1 << 20
 
 
-def _item_blocks(rows_per_block: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Cut each input partition into rows holding up to ``rows_per_block`` stored vectors."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids: list[int] = []
-        vecs: list = []
-        for batch in batches:
-            for item_id, vec in zip(batch["item_id"], batch["vec"]):
-                ids.append(int(item_id))
-                vecs.append(vec)
-                if len(ids) == rows_per_block:
-                    yield pd.DataFrame({"item_ids": [ids], "item_vecs": [vecs]})
-                    ids, vecs = [], []
-        if ids:
-            yield pd.DataFrame({"item_ids": [ids], "item_vecs": [vecs]})
-    return run
+def _packed(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a batch; vectors are never NULL here."""
+    vecs = batch["vec"].flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return batch["id"].to_numpy(zero_copy_only=False).astype(np.int64), vecs.reshape(-1, dim)
 
 
-def _merge_best(best_d: np.ndarray, best_i: np.ndarray, d: np.ndarray, ids: np.ndarray, k: int):
-    cand_d = np.concatenate([best_d, d], axis=1)
-    cand_i = np.concatenate([best_i, np.broadcast_to(ids, d.shape)], axis=1)
-    order = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
-    return np.take_along_axis(cand_d, order, axis=1), np.take_along_axis(cand_i, order, axis=1)
+def _blocks(rows_per_block: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut each input partition into rows holding up to ``rows_per_block`` vectors, as the bytes of two arrays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vecs = np.zeros(0, dtype=np.int64), np.zeros((0, dim))
+        for batch in batches:
+            more = _packed(batch, dim)
+            ids, vecs = np.concatenate([ids, more[0]]), np.concatenate([vecs, more[1]])
+            while len(ids) >= rows_per_block:
+                yield block(ids[:rows_per_block], vecs[:rows_per_block])
+                ids, vecs = ids[rows_per_block:], vecs[rows_per_block:]
+        if len(ids):
+            yield block(ids, vecs)
+
+    def block(ids: np.ndarray, vecs: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"ids": pa.array([ids.tobytes()], pa.binary()), "vecs": pa.array([vecs.tobytes()], pa.binary())})
+    return run
 
 
-def _pair_topk(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+class _Nearest:
+    """The k nearest items so far for a block of queries."""
+
+    def __init__(self, ids: np.ndarray, vecs: np.ndarray, k: int):
+        self.ids, self.vecs, self.k = ids, vecs, k
+        self.norms = (vecs ** 2).sum(axis=1)
+        self.distance = np.full((len(ids), k), np.inf)
+        self.item = np.full((len(ids), k), np.iinfo(np.int64).max, dtype=np.int64)
+
+    def add(self, ids: np.ndarray, vecs: np.ndarray) -> None:
+        """Look at more items.
+
+        A matrix product gives all distances roughly. Only items that may be among the k nearest, given the
+        largest rounding error, are measured exactly.
+        """
+        norms = (vecs ** 2).sum(axis=1)
+        usable = np.isfinite(norms)
+        ids, vecs, norms = ids[usable], vecs[usable], norms[usable]
+        if not len(ids):
+            return
+        largest = max(norms.max(), np.max(self.norms, where=np.isfinite(self.norms), initial=0.0))
+        kind = np.float32 if 1e-20 < largest < 1e30 else np.float64
+        wide = np.c_[vecs, norms / -2].astype(kind).T
+        step = max(1, _SLICE_ELEMENTS // len(ids))
+        for q in range(0, len(self.ids), step):
+            own = slice(q, q + step)
+            # The score q.x - x.x / 2 is (q.q - distance) / 2.
+            score = np.c_[self.vecs[own], np.ones(len(self.ids[own]))].astype(kind) @ wide
+            error = 4 * (vecs.shape[1] + 8) * np.finfo(kind).eps * (self.norms[own] + norms.max())
+            least = (self.norms[own] - self.distance[own, -1]) / 2 - error
+            if len(ids) >= self.k and np.isinf(self.distance[own, -1]).any():
+                least = np.maximum(least, np.partition(score, -self.k, axis=1)[:, -self.k] - 2 * error)
+            row, col = np.divmod(np.flatnonzero(score >= least.astype(kind)[:, None]), len(ids))
+            if len(row):
+                self._keep(row + q, ids[col], ((self.vecs[row + q] - vecs[col]) ** 2).sum(axis=1))
+
+    def _keep(self, row: np.ndarray, item: np.ndarray, distance: np.ndarray) -> None:
+        rows = np.unique(row)
+        row = np.r_[np.repeat(rows, self.k), row]
+        item, distance = np.r_[self.item[rows].ravel(), item], np.r_[self.distance[rows].ravel(), distance]
+        order = np.lexsort((item, distance, row))
+        first = np.searchsorted(row[order], rows)
+        best = order[first[:, None] + np.arange(self.k)]
+        self.item[rows], self.distance[rows] = item[best], distance[best]
+
+
+def _pair_topk(k: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For (query block, item block) rows, each query's k nearest items seen by this task."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state: dict[int, _Nearest] = {}
         for batch in batches:
-            for qb, q_ids, q_vecs, item_ids, item_vecs in batch[
-                    ["qb", "q_ids", "q_vecs", "item_ids", "item_vecs"]].itertuples(index=False):
-                if qb not in state:
-                    qv = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
-                    state[qb] = (np.asarray(q_ids, dtype=np.int64), qv, np.full((len(qv), k), np.inf),
-                                 np.full((len(qv), k), np.iinfo(np.int64).max, dtype=np.int64))
-                qid, qv, best_d, best_i = state[qb]
-                iv = np.stack([np.asarray(v, dtype=np.float64) for v in item_vecs])
-                ii = np.asarray(item_ids, dtype=np.int64)
-                dim = max(1, iv.shape[1])
-                q_step = max(1, min(len(qv), _SLICE_ELEMENTS // (dim * 256)))
-                i_step = max(1, _SLICE_ELEMENTS // (dim * q_step))
-                for s in range(0, len(ii), i_step):
-                    part_v, part_i = iv[s:s + i_step], ii[s:s + i_step]
-                    for q in range(0, len(qv), q_step):
-                        d = ((qv[q:q + q_step, None, :] - part_v[None, :, :]) ** 2).sum(axis=2)
-                        best_d[q:q + q_step], best_i[q:q + q_step] = _merge_best(
-                            best_d[q:q + q_step], best_i[q:q + q_step], d, part_i, k)
-        for qid, _, best_d, best_i in state.values():
-            rows, cols = np.nonzero(np.isfinite(best_d))
-            yield pd.DataFrame({"query_id": qid[rows], "item_id": best_i[rows, cols], "distance": best_d[rows, cols]})
+            for qb, *blobs in zip(*(batch[name] for name in ("qb", "q_ids", "q_vecs", "ids", "vecs"))):
+                q_ids, q_vecs, ids, vecs = (b.as_buffer() for b in blobs)
+                if qb.as_py() not in state:
+                    state[qb.as_py()] = _Nearest(np.frombuffer(q_ids, np.int64).copy(), np.frombuffer(q_vecs).reshape(-1, dim).copy(), k)
+                state[qb.as_py()].add(np.frombuffer(ids, np.int64), np.frombuffer(vecs).reshape(-1, dim))
+        for found in state.values():
+            rows, cols = np.nonzero(np.isfinite(found.distance))
+            yield pa.record_batch({"query_id": found.ids[rows], "item_id": found.item[rows, cols], "distance": found.distance[rows, cols]})
     return run
 
 
 def nearest(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 3,
-            max_block_rows: int = 4096, item_block_rows: int = 2048,
-            broadcast_limit_bytes: int = 256 << 20) -> DataFrame:
+            max_block_rows: int = 16384, item_block_rows: int = 8192,
+            broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
     """The k items nearest to each query by squared Euclidean distance, ties to the lower item id.
 
     ``queries`` has ``query_id, vec``; ``items`` has ``item_id, vec``. Every
     vector must have the same length. Returns ``query_id, item_id, distance, rank``.
     """
-    queries = queries.where(F.col("vec").isNotNull()).select("query_id", "vec")
+    queries = queries.where(F.col("vec").isNotNull()).select(F.col("query_id").alias("id"), "vec")
     size = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     n_queries, dim = size["n"], size["dim"] or 0
     if n_queries == 0:
         return spark.createDataFrame([], HIT_SCHEMA + ", rank int")
-    n_qb = max(1, math.ceil(n_queries / max_block_rows))
-    qblocks = queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).alias("qb")).agg(
-        F.sort_array(F.collect_list(F.struct("query_id", "vec"))).alias("m"))
-    qblocks = qblocks.select("qb", F.col("m.query_id").alias("q_ids"), F.col("m.vec").alias("q_vecs"))
-
-    items = items.where(F.col("vec").isNotNull()).select("item_id", F.col("vec").cast("array<double>").alias("vec"))
-    iblocks = items.mapInPandas(_item_blocks(item_block_rows), ITEM_BLOCK_SCHEMA)
-    query_bytes = n_queries * (dim * 8 + 16)
-    if query_bytes <= broadcast_limit_bytes:
-        # Every item block is paired with every query block in place; the items are not shuffled.
-        work = iblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb")).join(
-            F.broadcast(qblocks), "qb")
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    # Blocks are numbered where they are made, so they are written once.
+    qblocks = (queries.repartition(max(1, math.ceil(n_queries / max_block_rows)), "id").mapInArrow(_blocks(max_block_rows, dim), BLOCK_SCHEMA)
+               .select(F.monotonically_increasing_id().alias("qb"), F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs")).checkpoint())
+    items = items.where(F.col("vec").isNotNull()).select(F.col("item_id").alias("id"), "vec")
+    # A small file is one partition; its vectors are dealt out, since comparing them is the work.
+    iblocks = items.repartition(4 * cores).mapInArrow(_blocks(item_block_rows, dim), BLOCK_SCHEMA)
+    if n_queries * (dim * 8 + 16) <= broadcast_limit_bytes:
+        # Every item block meets every query block in place.
+        work = iblocks.crossJoin(F.broadcast(qblocks))
     else:
-        # Too many queries to broadcast: the item blocks of each query block are split over
-        # ``salts`` tasks, so no single task works through the whole collection.
-        salts = max(1, spark.sparkContext.defaultParallelism)
-        tagged = iblocks.withColumn("salt", F.pmod(F.xxhash64("item_ids"), F.lit(salts)))
-        work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb")).join(
-            qblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")), ["qb", "salt"])
-    hits = work.select("qb", "q_ids", "q_vecs", "item_ids", "item_vecs").mapInPandas(_pair_topk(k), HIT_SCHEMA)
+        # Too many queries to broadcast: both sides are dealt out as a grid, in which every
+        # item block is sent to TILES tasks and every query block to one task per core.
+        tagged = iblocks.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(cores)))
+        work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(TILES - 1))).alias("tile")).join(
+            qblocks.select("*", F.pmod(F.xxhash64("qb"), F.lit(TILES)).cast("int").alias("tile"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(cores - 1).cast("bigint"))).alias("salt")), ["tile", "salt"])
+    hits = work.select("qb", "q_ids", "q_vecs", "ids", "vecs").mapInArrow(_pair_topk(k, dim), HIT_SCHEMA)
     # Each query has at most k candidates per task, so its window partition is bounded.
     w = Window.partitionBy("query_id").orderBy("distance", "item_id")
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
