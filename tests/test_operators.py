@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import keep_best
+from ledgerlake.operators.html import _each_page
 from ledgerlake.operators.merge import Warehouse
-from ledgerlake.operators.textsearch import contained_keywords, first_matches
-from ledgerlake.operators.vectors import hashing_vector, nearest
+from ledgerlake.operators.textsearch import _block_first_k, contained_keywords, first_matches
+from ledgerlake.operators.vectors import _Nearest, hashing_vector, nearest
 from ledgerlake.plans.analytics import align_returns, correlate_returns
 
 
@@ -110,6 +114,22 @@ def test_nearest_without_broadcast_matches_broadcast(spark):
     assert small.count() == 30 * 4
 
 
+def test_most_vectors_are_ruled_out_by_a_matrix_product():
+    rng = np.random.default_rng(5)
+    items, queries = rng.normal(size=(40_000, 32)), rng.normal(size=(2000, 32))
+    items[30_000:30_010] = items[7]  # ties, broken by the lower id
+    queries[0] = items[7] + 1e-7
+    items[100] = np.nan
+    found = _Nearest(np.arange(2000), queries, 3)
+    began = time.process_time()
+    for at in range(0, len(items), 8000):
+        found.add(np.arange(at, at + 8000), items[at:at + 8000])
+    assert time.process_time() - began < 8  # 80 million exact differences take several times as long
+    for q in range(0, 2000, 100):
+        d = ((items - queries[q]) ** 2).sum(axis=1)
+        assert found.item[q].tolist() == np.lexsort((np.arange(len(d)), d))[:3].tolist()
+
+
 def test_first_matches_matches_brute_force(spark):
     rnd = random.Random(11)
     words = ["alpha", "beta", "gamma", "delta", "risk", "cash", "debt"]
