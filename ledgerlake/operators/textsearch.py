@@ -13,9 +13,9 @@ over the documents, entirely on the executors:
   keyword blocks are broadcast and the documents never move; beyond that both
   sides are shuffled on (keyword block, salt).
 
-A task compiles each keyword block once into an Aho-Corasick automaton. For
-the first-k search it keeps the k smallest matching ids per keyword, and a
-per-keyword window keeps the global k. A caller joins keywords back to
+A task compiles a keyword block into an Aho-Corasick automaton and keeps only
+the latest one. The first-k search finds the k smallest matching ids per keyword
+and pair of blocks, and a per-keyword window keeps the global k. A caller joins keywords back to
 whatever owns them. Nothing ever
 pairs every keyword with every document, and nothing passes through the
 driver but two counts.
@@ -23,11 +23,12 @@ driver but two counts.
 
 from __future__ import annotations
 
-import heapq
+import bisect
+import itertools
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,80 +38,70 @@ DOC_BLOCK_SCHEMA = "doc_ids array<string>, texts array<string>"
 
 def _doc_blocks(max_chars: int):
     """Cut each input partition into rows of documents holding about ``max_chars`` characters."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def block(ids: list[str], texts: list[str]) -> pa.RecordBatch:
+        return pa.record_batch({"doc_ids": pa.array([ids], pa.list_(pa.string())), "texts": pa.array([texts], pa.list_(pa.string()))})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[str] = []
         texts: list[str] = []
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if text is None:
+                if not text.is_valid:
                     continue
-                ids.append(doc_id)
-                texts.append(text)
-                size += len(text)
+                ids.append(doc_id.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1])
                 if size >= max_chars:
-                    yield pd.DataFrame({"doc_ids": [ids], "texts": [texts]})
+                    yield block(ids, texts)
                     ids, texts, size = [], [], 0
         if ids:
-            yield pd.DataFrame({"doc_ids": [ids], "texts": [texts]})
+            yield block(ids, texts)
     return run
 
 
-class _Desc:
-    """Reverses string order so a min-heap keeps the largest of the k smallest ids on top."""
-
-    __slots__ = ("value",)
-
-    def __init__(self, value: str):
-        self.value = value
+def _block_hits(batches: Iterator[pa.RecordBatch], fold: bool) -> Iterator[Iterator[tuple[str, str]]]:
+    """For each pair of blocks, every (keyword, document) where the text holds the keyword; with `fold` the text is lower-cased.
 
-    def __lt__(self, other: "_Desc") -> bool:
-        return self.value > other.value
+    Only the automaton of the latest keyword block is kept, and only one text at a time is a Python string.
+    """
+    import ahocorasick
 
+    built, automaton = None, None
+    for batch in batches:
+        for kb, keywords, doc_ids, texts in zip(batch["kb"], batch["keywords"], batch["doc_ids"], batch["texts"]):
+            if kb.as_py() != built:
+                built, automaton = kb.as_py(), ahocorasick.Automaton()
+                for kw in keywords.as_py():
+                    automaton.add_word(kw, kw)
+                automaton.make_automaton()
+            yield ((kw, doc_id.as_py()) for doc_id, text in zip(doc_ids.values, texts.values)
+                   for kw in {kw for _, kw in automaton.iter(text.as_py().lower() if fold else text.as_py())})
 
-def _automaton(cache: dict, kb: int, keywords):
-    import ahocorasick
 
-    automaton = cache.get(kb)
-    if automaton is None:
-        automaton = ahocorasick.Automaton()
-        for kw in keywords:
-            automaton.add_word(kw, kw)
-        automaton.make_automaton()
-        cache[kb] = automaton
-    return automaton
+def _matches(rows: list[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.record_batch({"keyword": pa.array([kw for kw, _ in rows], pa.string()), "doc_id": pa.array([d for _, d in rows], pa.string())})
 
 
 def _block_first_k(k: int):
-    """Per task, the k smallest ids of the documents whose lower-cased text holds each keyword."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automata: dict = {}
-        best: dict[str, list[_Desc]] = {}
-        for batch in batches:
-            for kb, keywords, doc_ids, texts in batch[["kb", "keywords", "doc_ids", "texts"]].itertuples(index=False):
-                automaton = _automaton(automata, kb, keywords)
-                for doc_id, text in zip(doc_ids, texts):
-                    for kw in {kw for _, kw in automaton.iter(text.lower())}:
-                        heap = best.setdefault(kw, [])
-                        if len(heap) < k:
-                            heapq.heappush(heap, _Desc(doc_id))
-                        elif doc_id < heap[0].value:
-                            heapq.heapreplace(heap, _Desc(doc_id))
-        rows = [(kw, d.value) for kw, heap in best.items() for d in heap]
-        yield pd.DataFrame(rows, columns=["keyword", "doc_id"])
+    """Per pair of blocks, the k smallest ids of the documents whose lower-cased text holds each keyword."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hits in _block_hits(batches, fold=True):
+            best: dict[str, list[str]] = {}
+            for kw, doc_id in hits:
+                ids = best.setdefault(kw, [])
+                if len(ids) < k or doc_id < ids[-1]:
+                    bisect.insort(ids, doc_id)
+                    del ids[k:]
+            yield _matches([(kw, doc_id) for kw, ids in best.items() for doc_id in ids])
     return run
 
 
-def _block_all_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _block_all_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every (keyword, document) pair where the document's text, as given, holds the keyword."""
-    automata: dict = {}
-    for batch in batches:
-        rows = []
-        for kb, keywords, doc_ids, texts in batch[["kb", "keywords", "doc_ids", "texts"]].itertuples(index=False):
-            automaton = _automaton(automata, kb, keywords)
-            for doc_id, text in zip(doc_ids, texts):
-                rows.extend((kw, doc_id) for kw in {kw for _, kw in automaton.iter(text)})
-        yield pd.DataFrame(rows, columns=["keyword", "doc_id"])
+    for hits in _block_hits(batches, fold=False):
+        while rows := list(itertools.islice(hits, 100_000)):
+            yield _matches(rows)
 
 
 def _paired_blocks(spark: SparkSession, keywords: DataFrame, docs: DataFrame, max_block_keywords: int,
@@ -124,7 +115,7 @@ def _paired_blocks(spark: SparkSession, keywords: DataFrame, docs: DataFrame, ma
     n_kb = max(1, math.ceil(n / max_block_keywords))
     kblocks = kws.groupBy(F.pmod(F.xxhash64("keyword"), F.lit(n_kb)).alias("kb")).agg(
         F.collect_list("keyword").alias("keywords"))
-    dblocks = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+    dblocks = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInArrow(
         _doc_blocks(max_block_chars), DOC_BLOCK_SCHEMA)
     if kw_bytes + 16 * n <= broadcast_limit_bytes:
         # Every document block meets every keyword block in place; the documents are not shuffled.
@@ -151,8 +142,8 @@ def first_matches(spark: SparkSession, keywords: DataFrame, docs: DataFrame, k:
     work = _paired_blocks(spark, keywords, docs, max_block_keywords, max_block_chars, broadcast_limit_bytes)
     if work is None:
         return spark.createDataFrame([], MATCH_SCHEMA)
-    hits = work.mapInPandas(_block_first_k(k), MATCH_SCHEMA)
-    # At most k ids per keyword per task reach this window.
+    hits = work.mapInArrow(_block_first_k(k), MATCH_SCHEMA)
+    # At most k ids per keyword and pair of blocks reach this window.
     w = Window.partitionBy("keyword").orderBy("doc_id")
     return hits.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")
 
@@ -169,4 +160,4 @@ def contained_keywords(spark: SparkSession, keywords: DataFrame, docs: DataFrame
     work = _paired_blocks(spark, keywords, docs, max_block_keywords, max_block_chars, broadcast_limit_bytes)
     if work is None:
         return spark.createDataFrame([], MATCH_SCHEMA)
-    return work.mapInPandas(_block_all_hits, MATCH_SCHEMA).distinct()
+    return work.mapInArrow(_block_all_hits, MATCH_SCHEMA).distinct()

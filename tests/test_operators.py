@@ -130,6 +130,13 @@ def test_most_vectors_are_ruled_out_by_a_matrix_product():
         assert found.item[q].tolist() == np.lexsort((np.arange(len(d)), d))[:3].tolist()
 
 
+def test_keyword_hits_are_handed_over_block_by_block():
+    pairs = pa.record_batch({"kb": [0, 1, 0], "keywords": [["cash", "debt"], ["risk"], ["cash", "debt"]],
+                             "doc_ids": [["b", "a", "c"], ["b", "a", "c"], ["d"]], "texts": [["CASH", "cash debt", "Cash risk"]] * 2 + [["debt"]]})
+    found = [sorted(zip(b["keyword"].to_pylist(), b["doc_id"].to_pylist())) for b in _block_first_k(2)(iter([pairs]))]
+    assert found == [[("cash", "a"), ("cash", "b"), ("debt", "a")], [("risk", "c")], [("debt", "d")]]
+
+
 def test_first_matches_matches_brute_force(spark):
     rnd = random.Random(11)
     words = ["alpha", "beta", "gamma", "delta", "risk", "cash", "debt"]
