@@ -137,6 +137,15 @@ def test_keyword_hits_are_handed_over_block_by_block():
     assert found == [[("cash", "a"), ("cash", "b"), ("debt", "a")], [("risk", "c")], [("debt", "d")]]
 
 
+def test_few_pages_are_python_objects_at_once():
+    bodies = pa.array(["<p>a</p>", None] * 500)
+    tracemalloc.start()
+    texts = _each_page(lambda body: body and "x" * 100_000, bodies, pa.string())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(texts) == 1000 and texts.null_count == 500 and peak < 10e6
+
+
 def test_first_matches_matches_brute_force(spark):
     rnd = random.Random(11)
     words = ["alpha", "beta", "gamma", "delta", "risk", "cash", "debt"]
