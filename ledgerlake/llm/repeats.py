@@ -19,7 +19,7 @@ block, and only equal windows meet. No step brings documents or all fragments of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,8 @@ class Windows:
     first_equal: Callable[[Fragments], np.ndarray]
     #: Whether a first place (document, position) counts as earlier than another place.
     earlier: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    #: Content that a partition works on at once.
+    slice_bytes: int = SLICE_BYTES
 
 
 @dataclass
@@ -289,12 +291,12 @@ def _known(messages: pa.Table, crowd: int) -> pa.Table:
     return pa.table({"block": messages["block"], "part": messages["part"], "known": bits(times > 1), "crowded": bits(sizes > crowd)})
 
 
-def _resolve(messages: pa.Table, windows: Windows, width: int, most: int) -> pa.Table:
+def _resolve(messages: pa.Table, windows: Windows, width: int) -> pa.Table:
     """The first places of all windows of the fragments in one partition, as runs, for each block that sent some."""
     sent = [unpack(m.as_py()) for m in messages["message"]]
     table = pa.Table.from_batches(sent)
     found = []
-    for at in _slices(table["anchor"].to_numpy(), table["content"].nbytes // most + 1):
+    for at in _slices(table["anchor"].to_numpy(), table["content"].nbytes // windows.slice_bytes + 1):
         if len(at):
             runs = _runs(table.take(pa.array(at)), windows, width)
             found.append({**runs, "fragment": at[runs["fragment"]]})
@@ -353,7 +355,8 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
     """
     blocks = pack(docs, text_col)
     total = blocks.agg(F.sum("bytes")).first()[0] or 0
-    parts, crowd, most = max(32, total // PART_BYTES), CROWD, SLICE_BYTES
+    parts, crowd = max(32, total // PART_BYTES), CROWD
+    windows = replace(windows, slice_bytes=SLICE_BYTES)
     width = windows.symbols(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].itemsize
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -381,7 +384,7 @@ def without_repeats(docs: DataFrame, text_col: str, id_col: str, windows: Window
                 yield finish(block.rows, block.data, block.offsets, block.removed(answers.as_py(), windows.earlier))
 
     def resolve(messages: pa.Table) -> pa.Table:
-        return _resolve(messages, windows, width, most) if messages["part"][0].as_py() < parts else _first_places(messages, most)
+        return _resolve(messages, windows, width) if messages["part"][0].as_py() < parts else _first_places(messages, windows.slice_bytes)
 
     known = (blocks.mapInArrow(flat.releasing(ask), "part bigint, block bigint, keys binary, sizes binary").groupBy("part")
              .applyInArrow(lambda t: _known(t, crowd), "block bigint, part bigint, known binary, crowded binary")
