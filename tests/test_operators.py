@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
-import time
 import tracemalloc
 
 import numpy as np
@@ -114,17 +113,18 @@ def test_nearest_without_broadcast_matches_broadcast(spark):
     assert small.count() == 30 * 4
 
 
-def test_most_vectors_are_ruled_out_by_a_matrix_product():
+def test_most_vectors_are_ruled_out_by_a_matrix_product(monkeypatch):
     rng = np.random.default_rng(5)
     items, queries = rng.normal(size=(40_000, 32)), rng.normal(size=(2000, 32))
     items[30_000:30_010] = items[7]  # ties, broken by the lower id
     queries[0] = items[7] + 1e-7
     items[100] = np.nan
     found = _Nearest(np.arange(2000), queries, 3)
-    began = time.process_time()
+    measured, keep = [], found._keep
+    monkeypatch.setattr(found, "_keep", lambda row, *rest: (measured.append(len(row)), keep(row, *rest)))
     for at in range(0, len(items), 8000):
         found.add(np.arange(at, at + 8000), items[at:at + 8000])
-    assert time.process_time() - began < 8  # 80 million exact differences take several times as long
+    assert sum(measured) < 80_000_000 / 1000
     for q in range(0, 2000, 100):
         d = ((items - queries[q]) ** 2).sum(axis=1)
         assert found.item[q].tolist() == np.lexsort((np.arange(len(d)), d))[:3].tolist()
