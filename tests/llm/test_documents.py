@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import automata, components, decontaminate, jaccard, licenses, pieces, quality, repeats, suffixes
+from ledgerlake.llm import automata, components, decontaminate, flat, jaccard, licenses, pieces, quality, repeats, suffixes
 
 SCHEMA = "doc_id bigint, text string, lang string, rows string, hits string"
 VOCABULARY = [a + b + c for a in ("ka", "to", "mi", "é") for b in ("ra", "lu", "n") for c in ("", "s", "ti", "🙂")]
@@ -305,3 +305,17 @@ def test_empty_tables(spark, docs):
                 decontaminate.clean(none, bench), quality.assess(none), licenses.scan(none, licenses.known_licenses(spark))):
         assert out.count() == 0
     assert decontaminate.find(docs, bench).where("n_hit > 0").count() == 0
+
+
+def test_workers_give_back_their_tables_after_a_partition(spark):
+    def fill(batches):
+        flat.powers(3, 10)
+        yield from batches
+
+    released = flat.releasing(fill)
+
+    def look(batches):
+        rows = sum(batch.num_rows for batch in released(batches))
+        yield pa.record_batch({"rows": [rows], "tables": [len(flat._powers)]})
+
+    assert spark.range(0, 9, numPartitions=1).mapInArrow(look, "rows bigint, tables bigint").collect() == [(9, 0)]
