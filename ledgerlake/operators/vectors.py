@@ -4,17 +4,16 @@ Exact k-nearest search compares every query with every stored vector, so the
 work is arranged as pairs of blocks, never pairs of rows, and runs entirely on
 the executors:
 
-* queries and stored vectors are dealt out and cut into blocks, each one row
-  with the bytes of its vectors;
-* every item block meets every query block. When the whole query side is
-  within ``broadcast_limit_bytes`` (checked from its row count and vector
-  length), the query blocks are broadcast; beyond that, both sides are dealt out as a
-  grid of tasks.
+* queries are dealt into groups and stored vectors into parts, each cut into
+  blocks that are one row with the bytes of their vectors;
+* every group meets every part in a task of its own. The task holds the queries
+  and reads the stored vectors block by block. Groups are few, since each query
+  starts anew in every part, and each is bounded by ``GROUP_QUERIES``.
 
 A matrix product rules out nearly all pairs. numpy computes exact squared
 differences of the others in double precision, and each task
 keeps only its own k best per query, so a final per-query window sees at most
-k candidates per task. Nothing passes through the driver but two counts.
+k candidates per part. Nothing passes through the driver but two counts.
 """
 
 from __future__ import annotations
@@ -33,24 +32,24 @@ from pyspark.sql import types as T
 HIT_SCHEMA = "query_id bigint, item_id bigint, distance double"
 BLOCK_SCHEMA = "ids binary, vecs binary"
 
-#: Tasks that each item block is sent to when queries are too many to broadcast.
-TILES = 8
-#: Distances that are held at once.
-_SLICE_ELEMENTS = 1 << 20
+#: Queries that a task holds at most, give or take one per input partition.
+GROUP_QUERIES = 1 << 17
+#: Queries and stored vectors that are multiplied at once; their products fit in a core's cache.
+_TILE = 512
 
 
-def _packed(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray]:
+def _packed(batch: pa.RecordBatch, dim: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a batch; vectors are never NULL here."""
-    vecs = batch["vec"].flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    vecs = batch["vec"].flatten().to_numpy(zero_copy_only=False).astype(kind)
     return batch["id"].to_numpy(zero_copy_only=False).astype(np.int64), vecs.reshape(-1, dim)
 
 
-def _blocks(rows_per_block: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _blocks(rows_per_block: int, dim: int, kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut each input partition into rows holding up to ``rows_per_block`` vectors, as the bytes of two arrays."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vecs = np.zeros(0, dtype=np.int64), np.zeros((0, dim))
+        ids, vecs = np.zeros(0, dtype=np.int64), np.zeros((0, dim), dtype=kind)
         for batch in batches:
-            more = _packed(batch, dim)
+            more = _packed(batch, dim, kind)
             ids, vecs = np.concatenate([ids, more[0]]), np.concatenate([vecs, more[1]])
             while len(ids) >= rows_per_block:
                 yield block(ids[:rows_per_block], vecs[:rows_per_block])
@@ -63,41 +62,68 @@ def _blocks(rows_per_block: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
+def _true_at(mask: np.ndarray) -> np.ndarray:
+    """Flat positions of the few true values: words of eight are looked through first."""
+    if mask.size % 8:
+        return np.flatnonzero(mask)
+    words = np.flatnonzero(mask.reshape(-1).view(np.uint64))
+    word, at = np.nonzero(mask.reshape(-1, 8)[words])
+    return words[word] * 8 + at
+
+
 class _Nearest:
-    """The k nearest items so far for a block of queries."""
+    """The k nearest items so far for a group of queries."""
 
     def __init__(self, ids: np.ndarray, vecs: np.ndarray, k: int):
         self.ids, self.vecs, self.k = ids, vecs, k
-        self.norms = (vecs ** 2).sum(axis=1)
+        self.norms = np.einsum("ij,ij->i", vecs, vecs, dtype=np.float64)
         self.distance = np.full((len(ids), k), np.inf)
         self.item = np.full((len(ids), k), np.iinfo(np.int64).max, dtype=np.int64)
+        self.seen = 0
 
     def add(self, ids: np.ndarray, vecs: np.ndarray) -> None:
-        """Look at more items.
-
-        A matrix product gives all distances roughly. Only items that may be among the k nearest, given the
-        largest rounding error, are measured exactly.
-        """
-        norms = (vecs ** 2).sum(axis=1)
+        """Look at more items, at most as many at once as were seen before, so that about k of them come nearer to a query."""
+        norms = np.einsum("ij,ij->i", vecs, vecs, dtype=np.float64)
         usable = np.isfinite(norms)
         ids, vecs, norms = ids[usable], vecs[usable], norms[usable]
-        if not len(ids):
-            return
+        at = 0
+        while at < len(ids):
+            some = slice(at, at + max(_TILE, self.seen))
+            self._compare(ids[some], vecs[some], norms[some])
+            self.seen += len(ids[some])
+            at = some.stop
+
+    def _compare(self, ids: np.ndarray, vecs: np.ndarray, norms: np.ndarray) -> None:
+        """Measure the items that may be among the k nearest.
+
+        The score q.x - x.x / 2 is (q.q - distance) / 2. A matrix product gives it with an error of at most
+        ``slack * (q.q + x.x)``; the part of x is added to the product, so that no score comes out too low by it.
+        """
         largest = max(norms.max(), np.max(self.norms, where=np.isfinite(self.norms), initial=0.0))
         kind = np.float32 if 1e-20 < largest < 1e30 else np.float64
-        wide = np.c_[vecs, norms / -2].astype(kind).T
-        step = max(1, _SLICE_ELEMENTS // len(ids))
-        for q in range(0, len(self.ids), step):
-            own = slice(q, q + step)
-            # The score q.x - x.x / 2 is (q.q - distance) / 2.
-            score = np.c_[self.vecs[own], np.ones(len(self.ids[own]))].astype(kind) @ wide
-            error = 4 * (vecs.shape[1] + 8) * np.finfo(kind).eps * (self.norms[own] + norms.max())
+        slack = 4 * (vecs.shape[1] + 8) * np.finfo(kind).eps
+        wide = np.c_[vecs, norms * (slack - 0.5)].astype(kind)
+        # Written over for each tile, since fresh memory takes longer than the product.
+        scores, masks = np.empty(_TILE * _TILE, dtype=kind), np.empty(_TILE * _TILE, dtype=bool)
+        for q in range(0, len(self.ids), _TILE):
+            own = slice(q, q + _TILE)
+            queries = np.c_[self.vecs[own], np.ones(len(self.ids[own]))].astype(kind)
+            error = slack * self.norms[own]
             least = (self.norms[own] - self.distance[own, -1]) / 2 - error
-            if len(ids) >= self.k and np.isinf(self.distance[own, -1]).any():
-                least = np.maximum(least, np.partition(score, -self.k, axis=1)[:, -self.k] - 2 * error)
-            row, col = np.divmod(np.flatnonzero(score >= least.astype(kind)[:, None]), len(ids))
-            if len(row):
-                self._keep(row + q, ids[col], ((self.vecs[row + q] - vecs[col]) ** 2).sum(axis=1))
+            found = []
+            for i in range(0, len(ids), _TILE):
+                shape = len(queries), len(wide[i:i + _TILE])
+                score = np.matmul(queries, wide[i:i + _TILE].T, out=scores[:math.prod(shape)].reshape(shape))
+                if i == 0 and score.shape[1] >= self.k and np.isinf(self.distance[own, -1]).any():
+                    sure = score - (2 * slack * norms[:_TILE]).astype(kind)
+                    least = np.maximum(least, np.partition(sure, -self.k, axis=1)[:, -self.k] - 2 * error)
+                near = _true_at(np.greater_equal(score, least.astype(kind)[:, None], out=masks[:score.size].reshape(shape)))
+                if len(near):
+                    row, col = np.divmod(near, score.shape[1])
+                    apart = self.vecs[row + q].astype(np.float64) - vecs[col + i]
+                    found.append((row + q, ids[col + i], (apart ** 2).sum(axis=1)))
+            if found:
+                self._keep(*map(np.concatenate, zip(*found)))
 
     def _keep(self, row: np.ndarray, item: np.ndarray, distance: np.ndarray) -> None:
         rows = np.unique(row)
@@ -109,17 +135,19 @@ class _Nearest:
         self.item[rows], self.distance[rows] = item[best], distance[best]
 
 
-def _pair_topk(k: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For (query block, item block) rows, each query's k nearest items seen by this task."""
+def _group_topk(k: int, dim: int, kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For blocks of queries, followed by blocks of items, each query's k nearest of these items."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: dict[int, _Nearest] = {}
+        queries, found = [], None
         for batch in batches:
-            for qb, *blobs in zip(*(batch[name] for name in ("qb", "q_ids", "q_vecs", "ids", "vecs"))):
-                q_ids, q_vecs, ids, vecs = (b.as_buffer() for b in blobs)
-                if qb.as_py() not in state:
-                    state[qb.as_py()] = _Nearest(np.frombuffer(q_ids, np.int64).copy(), np.frombuffer(q_vecs).reshape(-1, dim).copy(), k)
-                state[qb.as_py()].add(np.frombuffer(ids, np.int64), np.frombuffer(vecs).reshape(-1, dim))
-        for found in state.values():
+            for is_item, ids, vecs in zip(batch["is_item"].to_pylist(), batch["ids"], batch["vecs"]):
+                block = np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(vecs.as_buffer(), kind).reshape(-1, dim)
+                if not is_item:
+                    queries.append(block)
+                elif queries:
+                    found = found or _Nearest(*map(np.concatenate, zip(*queries)), k)
+                    found.add(*block)
+        if found:
             rows, cols = np.nonzero(np.isfinite(found.distance))
             yield pa.record_batch({"query_id": found.ids[rows], "item_id": found.item[rows, cols], "distance": found.distance[rows, cols]})
     return run
@@ -127,36 +155,38 @@ def _pair_topk(k: int, dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 def nearest(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int = 3,
             max_block_rows: int = 16384, item_block_rows: int = 8192,
-            broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
+            broadcast_limit_bytes: int = 1 << 20) -> DataFrame:
     """The k items nearest to each query by squared Euclidean distance, ties to the lower item id.
 
     ``queries`` has ``query_id, vec``; ``items`` has ``item_id, vec``. Every
-    vector must have the same length. Returns ``query_id, item_id, distance, rank``.
+    vector must have the same length. Queries of up to ``broadcast_limit_bytes`` all go
+    to every task. Returns ``query_id, item_id, distance, rank``.
     """
     queries = queries.where(F.col("vec").isNotNull()).select(F.col("query_id").alias("id"), "vec")
     size = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     n_queries, dim = size["n"], size["dim"] or 0
     if n_queries == 0:
         return spark.createDataFrame([], HIT_SCHEMA + ", rank int")
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    # Blocks are numbered where they are made, so they are written once.
-    qblocks = (queries.repartition(max(1, math.ceil(n_queries / max_block_rows)), "id").mapInArrow(_blocks(max_block_rows, dim), BLOCK_SCHEMA)
-               .select(F.monotonically_increasing_id().alias("qb"), F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs")).checkpoint())
     items = items.where(F.col("vec").isNotNull()).select(F.col("item_id").alias("id"), "vec")
-    # A small file is one partition; its vectors are dealt out, since comparing them is the work.
-    iblocks = items.repartition(4 * cores).mapInArrow(_blocks(item_block_rows, dim), BLOCK_SCHEMA)
-    if n_queries * (dim * 8 + 16) <= broadcast_limit_bytes:
-        # Every item block meets every query block in place.
-        work = iblocks.crossJoin(F.broadcast(qblocks))
-    else:
-        # Too many queries to broadcast: both sides are dealt out as a grid, in which every
-        # item block is sent to TILES tasks and every query block to one task per core.
-        tagged = iblocks.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(cores)))
-        work = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(TILES - 1))).alias("tile")).join(
-            qblocks.select("*", F.pmod(F.xxhash64("qb"), F.lit(TILES)).cast("int").alias("tile"),
-                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(cores - 1).cast("bigint"))).alias("salt")), ["tile", "salt"])
-    hits = work.select("qb", "q_ids", "q_vecs", "ids", "vecs").mapInArrow(_pair_topk(k, dim), HIT_SCHEMA)
-    # Each query has at most k candidates per task, so its window partition is bounded.
+    kind = np.float32 if all(df.schema["vec"].dataType.elementType == T.FloatType() for df in (queries, items)) else np.float64
+    # Equal vectors are equally near to any query, so only the k with the lowest ids can be hits.
+    copies = Window.partitionBy("vec").orderBy("id")
+    items = items.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).select("id", "vec")
+
+    tasks = 4 * max(1, spark.sparkContext.defaultParallelism)
+    groups = min(math.isqrt(tasks), math.ceil(n_queries * (dim * 8 + 16) / max(1, broadcast_limit_bytes)))
+    groups = max(groups, math.ceil(n_queries / GROUP_QUERIES))
+    parts = math.ceil(tasks / groups)
+    # Blocks are dealt out as a grid: those of a query group go to all parts, those of a part to all groups.
+    qblocks = (queries.repartition(groups).mapInArrow(_blocks(max_block_rows, dim, kind), BLOCK_SCHEMA)
+               .select(F.lit(False).alias("is_item"), "ids", "vecs", F.spark_partition_id().alias("group"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
+    iblocks = (items.repartition(parts).mapInArrow(_blocks(item_block_rows, dim, kind), BLOCK_SCHEMA)
+               .select(F.lit(True).alias("is_item"), "ids", "vecs", F.spark_partition_id().alias("part"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")))
+    work = qblocks.unionByName(iblocks).repartitionById(groups * parts, F.col("group") * parts + F.col("part"))
+    hits = work.sortWithinPartitions("is_item").select("is_item", "ids", "vecs").mapInArrow(_group_topk(k, dim, kind), HIT_SCHEMA)
+    # Each query has at most k candidates per part, so its window partition is bounded.
     w = Window.partitionBy("query_id").orderBy("distance", "item_id")
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

@@ -130,6 +130,34 @@ def test_most_vectors_are_ruled_out_by_a_matrix_product(monkeypatch):
         assert found.item[q].tolist() == np.lexsort((np.arange(len(d)), d))[:3].tolist()
 
 
+def test_few_scores_are_sorted_and_long_vectors_do_no_harm(monkeypatch):
+    rng = np.random.default_rng(6)
+    items, queries = rng.normal(size=(20_000, 16)), rng.normal(size=(600, 16))
+    items[::1000] *= 1e4
+    found = _Nearest(np.arange(600), queries, 3)
+    keep, partition, measured, ordered = found._keep, np.partition, [], []
+    monkeypatch.setattr(found, "_keep", lambda row, *rest: (measured.append(len(row)), keep(row, *rest)))
+    monkeypatch.setattr(np, "partition", lambda a, *rest, **named: (ordered.append(a.size), partition(a, *rest, **named))[1])
+    found.add(np.arange(20_000), items)
+    assert sum(ordered) < 12_000_000 / 20 and sum(measured) < 12_000_000 / 200
+    for q in range(0, 600, 50):
+        d = ((items - queries[q]) ** 2).sum(axis=1)
+        assert found.item[q].tolist() == np.lexsort((np.arange(len(d)), d))[:3].tolist()
+
+
+def test_nearest_of_single_precision_vectors_with_many_copies(spark):
+    rng = np.random.default_rng(8)
+    items, queries = rng.normal(size=(40, 6)).astype(np.float32), rng.normal(size=(30, 6)).astype(np.float32)
+    items = items[rng.integers(0, 40, 700)]
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item_id long, vec array<float>")
+    qdf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(queries)], "query_id long, vec array<float>")
+    found = nearest(spark, qdf, idf, k=3, max_block_rows=4, item_block_rows=9, broadcast_limit_bytes=0).orderBy("query_id", "rank").collect()
+    for q, vec in enumerate(queries.astype(np.float64)):
+        d = ((items - vec) ** 2).sum(axis=1)
+        want = np.lexsort((np.arange(len(d)), d))[:3]
+        assert [(r["item_id"], r["distance"]) for r in found[3 * q:3 * q + 3]] == [(i, pytest.approx(d[i])) for i in want]
+
+
 def test_keyword_hits_are_handed_over_block_by_block():
     pairs = pa.record_batch({"kb": [0, 1, 0], "keywords": [["cash", "debt"], ["risk"], ["cash", "debt"]],
                              "doc_ids": [["b", "a", "c"], ["b", "a", "c"], ["d"]], "texts": [["CASH", "cash debt", "Cash risk"]] * 2 + [["debt"]]})
